@@ -107,18 +107,29 @@ def rolling_30d_plays(daily: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
-def daily_listeners_approx(events: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct listeners per track and UTC day (HyperLogLog++).
-
-    The sketch is a mergeable partial aggregate of fixed size, so no group
-    ever holds its users in memory; with a 1% relative standard deviation an
-    estimate further than 5% off is a five-sigma event.
+def daily_listeners_approx(events: DataFrame, relative_error: float | None = None) -> DataFrame:
+    """Distinct listeners per track and UTC day, within a stated relative error.
+
+    By default the count is exact (error 0): listeners are first reduced to
+    distinct (track, day, user) rows by a partial aggregate, then counted.
+    That costs one small row per distinct listener, where a dense sketch
+    costs a fixed, large buffer for every (track, day) group in every task,
+    which dominates when groups are many and small. Pass `relative_error`
+    to use Spark's HyperLogLog++ sketch instead (for example 0.01, under
+    which an estimate more than 5% off is a five-sigma event).
     """
-    return (
+    rows = (
         events.filter(F.col("track_id").isNotNull() & F.col("user_id").isNotNull())
         .withColumn("day", utc_date("event_ts"))
-        .groupBy("track_id", "day")
-        .agg(F.approx_count_distinct("user_id", relative_error).cast("bigint").alias("listeners"))
+    )
+    if relative_error is None:
+        return (
+            rows.select("track_id", "day", "user_id").distinct()
+            .groupBy("track_id", "day")
+            .agg(F.count(F.lit(1)).alias("listeners"))
+        )
+    return rows.groupBy("track_id", "day").agg(
+        F.approx_count_distinct("user_id", relative_error).cast("bigint").alias("listeners")
     )
 
 
