@@ -39,16 +39,17 @@ def parse_events(messages: DataFrame) -> DataFrame:
 def parse_play_messages(messages: DataFrame) -> DataFrame:
     """One parsed event per distinct message (topic, partition, offset).
 
-    Rows stored twice under one offset are exact copies; they are collapsed
-    before parsing with a partial aggregate. Producer retries (same event_id
-    at a new offset) stay separate rows.
+    Rows stored twice under one offset are exact copies. Messages are parsed
+    and unreadable ones dropped before the copies are collapsed, so the
+    shuffle carries only readable, typed rows. Producer retries (same
+    event_id at a new offset) stay separate rows.
     """
     return parse_distinct_messages(messages).select(*PARSED_EVENT_COLUMNS)
 
 
 def parse_distinct_messages(messages: DataFrame) -> DataFrame:
     """`parse_events` over distinct messages, keeping the message columns."""
-    return parse_events(messages.dropDuplicates(list(MESSAGE_KEY)))
+    return parse_events(messages).dropDuplicates(list(MESSAGE_KEY))
 
 
 def window_counts(events: DataFrame, duration: str = WINDOW_DURATION) -> DataFrame:
@@ -71,9 +72,37 @@ def window_counts(events: DataFrame, duration: str = WINDOW_DURATION) -> DataFra
     )
 
 
-def backfill_window_counts(messages: DataFrame) -> DataFrame:
-    """Window counts over all messages at once, late events included."""
-    return window_counts(parse_play_messages(messages))
+def backfill_window_counts(messages: DataFrame, window_seconds: int = 300) -> DataFrame:
+    """Window counts over all messages at once, late events included.
+
+    One shuffle: parsed rows, narrowed to the columns the count needs, are
+    hash-partitioned by (window start, track). Copies of a message share
+    every value, so they land in the same partition, where they are
+    collapsed and counted without another exchange (grouping by a superset
+    of the partitioning keys needs none). Windows spread a hot track over
+    many partitions.
+    """
+    start = F.timestamp_seconds(
+        F.floor(F.unix_seconds(F.col("event_ts")) / window_seconds) * window_seconds
+    ).alias("window_start")
+    et = F.col("event_type")
+    flags = [F.when(et == kind, 1).otherwise(0).cast("tinyint").alias(kind) for kind in (PLAY, SKIP, LIKE)]
+    rows = parse_events(messages).select(start, "track_id", *MESSAGE_KEY, *flags)
+    # Fixed-width flags keep both aggregates hash-based; copies agree on them.
+    distinct = (
+        rows.repartition("window_start", "track_id")
+        .groupBy("window_start", "track_id", *MESSAGE_KEY)
+        .agg(*[F.max(kind).alias(kind) for kind in (PLAY, SKIP, LIKE)])
+    )
+    return distinct.groupBy("window_start", "track_id").agg(
+        F.sum(PLAY).cast("bigint").alias("play_count"),
+        F.sum(SKIP).cast("bigint").alias("skip_count"),
+        F.sum(LIKE).cast("bigint").alias("like_count"),
+    ).select(
+        "window_start",
+        (F.col("window_start") + F.expr(f"INTERVAL {window_seconds} SECONDS")).alias("window_end"),
+        "track_id", "play_count", "skip_count", "like_count",
+    )
 
 
 def daily_event_facts(windows: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ class Models:
     def windows(self) -> DataFrame:
         """Final window counts: equal to the stream's table when the whole input
         arrives in one trigger (nothing is late), recomputed here in batch."""
-        return self._get("windows", lambda: events.window_counts(self.parsed_events))
+        return self._get("windows", lambda: events.backfill_window_counts(self.src.play_messages))
 
     @property
     def daily(self) -> DataFrame:
@@ -294,4 +294,5 @@ def daily_listeners_approx(spark: SparkSession, source_root: str) -> DataFrame:
     """Approximate distinct listeners per track and day, over landed events."""
     from playmart.streaming.landing import merge_retries
 
-    return events.daily_listeners_approx(merge_retries(Models(spark, source_root).parsed_events))
+    src = Sources(spark, source_root)
+    return events.daily_listeners_approx(merge_retries(events.parse_events(src.play_messages)))

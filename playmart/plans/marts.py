@@ -51,13 +51,19 @@ def artist_stats(enriched: DataFrame) -> DataFrame:
     """Per exact credited name: mean popularity over its credit rows and the
     number of distinct non-NULL tracks.
 
-    Partial aggregation runs before the shuffle, so a name credited on a large
-    share of all tracks still sends one partial row per task.
+    Two steps instead of `count(distinct)`: credit rows are first reduced to
+    one row per (name, track) — spread by both keys — and only those partial
+    sums are grouped by name, with a partial aggregate before that shuffle.
+    A name credited on a large share of all tracks therefore never gathers
+    its track ids in one task.
     """
     credits = artist_credits(enriched, keep=("popularity",))
-    return credits.groupBy("artist_name").agg(
-        F.avg("popularity").alias("avg_popularity"),
-        F.count_distinct("track_id").alias("track_count"),
+    pairs = credits.groupBy("artist_name", "track_id").agg(
+        F.sum("popularity").alias("_sum"), F.count("popularity").alias("_n")
+    )
+    return pairs.groupBy("artist_name").agg(
+        (F.sum("_sum") / F.sum("_n")).alias("avg_popularity"),
+        F.count("track_id").alias("track_count"),
     )
 
 
