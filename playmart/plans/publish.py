@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.topk import first_rows
 from playmart.plans import features, marts, staging
 from playmart.plans.jobs import Models
 from playmart.quality.rules import gate_passes, validate
@@ -42,12 +43,9 @@ def raw_catalog_load(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def capped_catalog_load(spark: SparkSession, source_root: str, n: int = 300_000) -> DataFrame:
-    """The first `n` main-catalogue rows by all columns (NULLs first), repeats kept.
-
-    A top-n: each task keeps its best n rows and only those are merged.
-    """
-    src = Sources(spark, source_root).catalog_tracks
-    return src.orderBy(*[F.col(c).asc_nulls_first() for c in src.columns]).limit(n)
+    """The first `n` main-catalogue rows by all columns (NULLs first), repeats
+    kept; identical on every run (see `operators.topk.first_rows`)."""
+    return first_rows(Sources(spark, source_root).catalog_tracks, n)
 
 
 def enrich_tracks(spark: SparkSession, source_root: str, loaded_at: _dt.datetime | None = None) -> DataFrame:

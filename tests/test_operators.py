@@ -2,6 +2,8 @@
 
 import random
 
+from conftest import multiset
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -53,3 +55,16 @@ def test_hashed_sample_is_repeatable_and_uniform(spark):
     low = sum(1 for k in a if int(k) < 10000)
     assert 1300 < low < 1700
     assert hashed_sample(df.limit(10), 3000, "k").count() == 10
+
+
+def test_first_rows_matches_full_sort(spark):
+    from playmart.operators.topk import first_rows
+
+    rng = random.Random(3)
+    rows = [(rng.choice(["a", "b", None, "c"]), rng.choice([None, 1.5, float("nan"), -2.0, 7.0]), rng.randint(0, 50))
+            for _ in range(5000)]
+    df = spark.createDataFrame(rows, "s string, x double, i int").repartition(6)
+    for n in (1, 37, 700, 4999, 6000):
+        got = first_rows(df, n).collect()
+        want = df.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).limit(n).collect()
+        assert multiset(got) == multiset(want)
