@@ -85,3 +85,14 @@ def current_window_counts(spark: SparkSession, sink_path: str) -> DataFrame:
         changes, ["window_start", "track_id"], order=[F.bitwise_not(F.col("batch_id"))]
     )
     return latest.select(*WINDOW_COUNT_COLUMNS)
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Input rows the stateful operators dropped as late, over the progress
+    reports the query still holds (its recent triggers)."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
+            total += int(value or 0)
+    return total

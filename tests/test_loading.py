@@ -61,3 +61,14 @@ def test_hourly_refresh_runs_every_step(spark):
     assert steps[-2:] == ["features", "score"]
     stopped = publish.hourly_batch_refresh(spark, folder).collect()
     assert stopped[-1].step == "gate:raw" and stopped[-1].status == "failed"
+
+
+def test_materialize_view_and_table(spark, tmp_path):
+    from playmart.sources.layers import materialize, read_layer
+
+    df = spark.range(3)
+    assert materialize(df, "staging", "numbers", kind="view") == "staging__numbers"
+    assert read_layer(spark, "staging", "numbers").count() == 3
+    materialize(df, "marts", "numbers", path=str(tmp_path / "numbers"))
+    materialize(spark.range(5), "marts", "numbers", path=str(tmp_path / "numbers"))
+    assert read_layer(spark, "marts", "numbers").count() == 5

@@ -35,7 +35,9 @@ def add_batch(spark, folder, n, rows):
 def run_counts(spark, source, sink, checkpoint):
     stream = spark.readStream.schema(PLAY_MESSAGES).option("maxFilesPerTrigger", 1) \
         .option("recursiveFileLookup", "true").parquet(source)
-    windowed.start_window_counts(stream, sink, checkpoint, available_now=True).awaitTermination()
+    query = windowed.start_window_counts(stream, sink, checkpoint, available_now=True)
+    query.awaitTermination()
+    return query
 
 
 def test_late_event_dropped_and_updates_emitted(spark):
@@ -46,7 +48,8 @@ def test_late_event_dropped_and_updates_emitted(spark):
     batches = [[message(0, 1)], [message(1, 2)], [message(2, 30)], [message(3, 31)], [message(4, 3), message(5, 32)]]
     for n, rows in enumerate(batches):
         add_batch(spark, src, n, rows)
-    run_counts(spark, src, sink, ckpt)
+    query = run_counts(spark, src, sink, ckpt)
+    assert windowed.rows_dropped_by_watermark(query) >= 1
     changes = windowed.window_changes(spark, sink).orderBy("batch_id").collect()
     by_window = {}
     for r in changes:
