@@ -21,6 +21,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("playmart-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
