@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.functions import utc_date
 from playmart.operators.quantiles import approx_quantiles, exact_quantiles
 from playmart.operators.sampling import hashed_sample
 from playmart.operators.topk import top_k
@@ -156,3 +157,39 @@ def track_skip_rate(windows: DataFrame) -> DataFrame:
     )
     total = F.col("plays") + F.col("skips")
     return per_track.filter(total > 0).withColumn("skip_rate", F.col("skips") / total)
+
+
+def device_daily_plays(landed: DataFrame) -> DataFrame:
+    """Plays, skips and likes per device type and UTC day of landed events
+    (NULL device its own group); exact event types only."""
+    et = F.col("event_type")
+    return (
+        landed.withColumn("date_id", utc_date("event_ts"))
+        .groupBy("device_type", "date_id")
+        .agg(
+            F.count_if(et == "play").alias("plays"),
+            F.count_if(et == "skip").alias("skips"),
+            F.count_if(et == "like").alias("likes"),
+        )
+    )
+
+
+def country_top_tracks(landed: DataFrame, k: int = 5) -> DataFrame:
+    """The k most played tracks per country (ties by track id), from landed
+    events with a known country and track.
+
+    Plays are summed per (country, track) first; the per-country ranking
+    then runs over one row per pair, and Spark limits each window group to
+    its first k rows before the sort completes.
+    """
+    plays = (
+        landed.filter((F.col("event_type") == "play") & F.col("country").isNotNull() & F.col("track_id").isNotNull())
+        .groupBy("country", "track_id")
+        .agg(F.count(F.lit(1)).alias("plays"))
+    )
+    order = Window.partitionBy("country").orderBy(F.col("plays").desc(), F.col("track_id").asc())
+    return (
+        plays.withColumn("rank", F.row_number().over(order).cast("int"))
+        .filter(F.col("rank") <= k)
+        .select("country", "rank", "track_id", "plays")
+    )

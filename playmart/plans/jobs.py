@@ -296,3 +296,17 @@ def daily_listeners_approx(spark: SparkSession, source_root: str) -> DataFrame:
 
     src = Sources(spark, source_root)
     return events.daily_listeners_approx(merge_retries(events.parse_events(src.play_messages)))
+
+
+def device_daily_plays(spark: SparkSession, source_root: str) -> DataFrame:
+    """Plays, skips and likes per device type and day, over landed events."""
+    from playmart.streaming.landing import merge_retries
+
+    return analytics.device_daily_plays(merge_retries(events.parse_events(Sources(spark, source_root).play_messages)))
+
+
+def country_top_tracks(spark: SparkSession, source_root: str) -> DataFrame:
+    """Five most played tracks per country, over landed events."""
+    from playmart.streaming.landing import merge_retries
+
+    return analytics.country_top_tracks(merge_retries(events.parse_events(Sources(spark, source_root).play_messages)))

@@ -440,3 +440,19 @@ QUALITY_GATE_MARTS = _gate(
     [_NOT_NULL.format(c="stream_id", m=1.0), _NOT_NULL.format(c="track_id", m=1.0),
      _BETWEEN.format(c="play_count", lo=0, hi=10000000, m=1.0), _ROWS.format(n=1000)],
 )
+
+DEVICE_DAILY_PLAYS = f"""WITH {LANDED_CTE}
+SELECT device_type, CAST(event_ts AS DATE) AS date_id,
+    count(*) FILTER (WHERE event_type = 'play') AS plays,
+    count(*) FILTER (WHERE event_type = 'skip') AS skips,
+    count(*) FILTER (WHERE event_type = 'like') AS likes
+FROM landed GROUP BY device_type, CAST(event_ts AS DATE)"""
+
+COUNTRY_TOP_TRACKS = f"""WITH {LANDED_CTE}
+SELECT country, rank, track_id, plays FROM (
+    SELECT country, track_id, plays,
+        CAST(row_number() OVER (PARTITION BY country ORDER BY plays DESC, track_id ASC) AS INTEGER) AS rank
+    FROM (SELECT country, track_id, count(*) AS plays FROM landed
+          WHERE event_type = 'play' AND country IS NOT NULL AND track_id IS NOT NULL
+          GROUP BY country, track_id))
+WHERE rank <= 5"""
