@@ -24,12 +24,13 @@ from playmart.workspace import layer_path, workspace
 
 
 def _write(df: DataFrame, path: str) -> int:
-    """Replace the table at `path` with `df`; returns the rows written."""
-    from pyspark.sql import Observation
+    """Replace the table at `path` with `df`; returns the rows written.
 
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
+    The count is read back from the written files, which Parquet answers
+    from its footers without scanning the data.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path).count()
 
 
 def raw_catalog_load(spark: SparkSession, source_root: str) -> DataFrame:
