@@ -75,12 +75,13 @@ def window_counts(events: DataFrame, duration: str = WINDOW_DURATION) -> DataFra
 def backfill_window_counts(messages: DataFrame, window_seconds: int = 300) -> DataFrame:
     """Window counts over all messages at once, late events included.
 
-    One shuffle: parsed rows, narrowed to the columns the count needs, are
-    hash-partitioned by (window start, track). Copies of a message share
-    every value, so they land in the same partition, where they are
-    collapsed and counted without another exchange (grouping by a superset
-    of the partitioning keys needs none). Windows spread a hot track over
-    many partitions.
+    Messages are parsed and narrowed to the columns the count needs before
+    any shuffle. Copies of a message (same topic, partition and offset) are
+    collapsed by a grouping on the message key, which is unique apart from
+    copies, so that shuffle is uniform whatever the traffic of one track or
+    window; a partial aggregate already drops copies within each task. The
+    count per (window start, track) then runs with a partial aggregate, so
+    a hot track-window sends one row per task.
     """
     start = F.timestamp_seconds(
         F.floor(F.unix_seconds(F.col("event_ts")) / window_seconds) * window_seconds
@@ -89,10 +90,8 @@ def backfill_window_counts(messages: DataFrame, window_seconds: int = 300) -> Da
     flags = [F.when(et == kind, 1).otherwise(0).cast("tinyint").alias(kind) for kind in (PLAY, SKIP, LIKE)]
     rows = parse_events(messages).select(start, "track_id", *MESSAGE_KEY, *flags)
     # Fixed-width flags keep both aggregates hash-based; copies agree on them.
-    distinct = (
-        rows.repartition("window_start", "track_id")
-        .groupBy("window_start", "track_id", *MESSAGE_KEY)
-        .agg(*[F.max(kind).alias(kind) for kind in (PLAY, SKIP, LIKE)])
+    distinct = rows.groupBy(*MESSAGE_KEY, "window_start", "track_id").agg(
+        *[F.max(kind).alias(kind) for kind in (PLAY, SKIP, LIKE)]
     )
     return distinct.groupBy("window_start", "track_id").agg(
         F.sum(PLAY).cast("bigint").alias("play_count"),
