@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans import marts
 from playmart.plans.jobs import Models
-from playmart.quality.rules import key_test, validate
+from playmart.quality.rules import key_tests_for, validate
 from playmart.quality.suites import marts_fact_suite, raw_tracks_suite, staging_tracks_suite
 
 
@@ -38,11 +38,7 @@ def key_tests(tables: dict[str, DataFrame]) -> DataFrame:
         ("enrich_tracks", "track_id", ("not_null", "unique")),
         ("tracks_with_chart_match", "track_id", ("not_null",)),
     ]
-    parts = [
-        key_test(tables[table].select(column), table, column, test)
-        for table, column, tests in plan
-        for test in tests
-    ]
+    parts = [key_tests_for(tables[table].select(column), table, column, tests) for table, column, tests in plan]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -206,3 +206,28 @@ def key_test(df: DataFrame, table: str, column: str, test: str) -> DataFrame:
         F.col("violations").cast("bigint").alias("violations"),
         (F.col("violations") == 0).alias("passed"),
     )
+
+
+def key_tests_for(df: DataFrame, table: str, column: str, tests: Sequence[str] = ("not_null", "unique")) -> DataFrame:
+    """Several key tests of one column from a single grouped pass.
+
+    Rows are counted per key value (a partial aggregate, so a repeated key
+    costs one row per task); NULL rows and repeated values are then read off
+    the per-key counts. Returns one row per test, as `key_test`.
+    """
+    per_key = df.groupBy(F.col(column).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = per_key.agg(
+        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).alias("not_null"),
+        F.count_if(F.col("_k").isNotNull() & (F.col("_n") > 1)).alias("unique"),
+    )
+    rows = [
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.lit(test).alias("test"),
+            F.col(test).cast("bigint").alias("violations"),
+            (F.col(test) == 0).alias("passed"),
+        )
+        for test in tests
+    ]
+    return counts.select(F.inline(F.array(*rows)))

@@ -69,3 +69,13 @@ def test_suite_runs_as_one_aggregate(spark):
     plan = validate(df, [rules.not_null("x"), rules.between("x", 0, 5), rules.row_count(1)])
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert text.count("HashAggregate") <= 2
+
+
+def test_grouped_key_tests_match_single_tests(spark):
+    from playmart.quality.rules import key_tests_for
+
+    df = spark.createDataFrame([("a",), ("a",), ("a",), ("b",), ("b",), ("c",), (None,), (None,)], "id string")
+    got = {r.test: (r.violations, r.passed) for r in key_tests_for(df, "t", "id").collect()}
+    assert got == {"not_null": (2, False), "unique": (2, False)}
+    empty = {r.test: (r.violations, r.passed) for r in key_tests_for(spark.createDataFrame([], "id string"), "t", "id").collect()}
+    assert empty == {"not_null": (0, True), "unique": (0, True)}
