@@ -11,7 +11,7 @@ task, which Spark's exact `percentile` aggregate does in its final merge:
 4. Only the buckets holding a wanted rank are sorted, each in its own task,
    to read the values at those ranks.
 
-Only bounded data reaches the driver: `buckets` boundaries and totals and at
+Only bounded data reaches the Spark driver: `buckets` boundaries and totals and at
 most two rows per requested probability.
 """
 

@@ -64,9 +64,12 @@ def encode_events(events: DataFrame) -> DataFrame:
     return events.select("event_id", F.col("track_id").alias("msg_key"), body.alias("value"))
 
 
-def write_messages(messages: DataFrame, path: str) -> None:
-    """Write encoded messages to a folder (JSON lines of key and value)."""
-    messages.write.mode("overwrite").json(path)
+def write_messages(messages: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write encoded messages to a folder (JSON lines of key and value).
+
+    An existing folder is an error unless `mode` says otherwise.
+    """
+    messages.write.mode(mode).json(path)
 
 
 def write_messages_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:

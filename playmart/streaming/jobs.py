@@ -65,5 +65,5 @@ def encode_play_events(spark: SparkSession, source_root: str) -> DataFrame:
     """Landed events re-encoded as topic messages, also written to a folder."""
     encoded = encode_events(land_play_events(spark, source_root))
     path = layer_path(workspace(spark, source_root), "outbox", "play_events")
-    write_messages(encoded, path)
+    write_messages(encoded, path, mode="overwrite")  # the job's own outbox, replaced per run
     return spark.read.schema("event_id string, msg_key string, value string").json(path)
