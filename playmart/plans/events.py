@@ -171,22 +171,33 @@ def late_event_drops(
     """Events the windowed stream drops as late, replayed from arrival times.
 
     Each event belongs to the trigger (micro-batch) of its arrival time. A
-    trigger's watermark is the latest event time of all earlier triggers
-    minus `delay_minutes`; an event is dropped when its window ends at or
-    before that watermark. The running maximum is taken over one row per
-    trigger (bounded by the stream's time span, not by its volume).
+    batch's watermark is the latest event time of all earlier batches minus
+    `delay_minutes`, and Spark filters late input with the watermark of the
+    batch before it: the previous data batch when the previous trigger had
+    data, else the no-data batch that advanced the watermark to cover every
+    earlier batch. An event is dropped when its window ends at or before
+    that watermark. The running maxima are taken over one row per trigger
+    (bounded by the stream's time span, not by its volume).
     """
     w = F.window("event_ts", duration)
     with_batch = events.withColumn("trigger_start", F.window(arrival_col, trigger).start)
     per_trigger = with_batch.groupBy("trigger_start").agg(F.max("event_ts").alias("_max_ts"))
-    running = per_trigger.withColumn(
-        "_prev_max",
-        F.max("_max_ts").over(
-            Window.orderBy("trigger_start").rowsBetween(Window.unboundedPreceding, -1)
-        ),
+    # One row per trigger with data, ordered in time: the span bounds its size.
+    order = Window.orderBy("trigger_start")
+    step = F.expr(f"INTERVAL {trigger}")
+    delay = F.expr(f"INTERVAL {delay_minutes} MINUTES")
+    running = per_trigger.select(
+        "trigger_start",
+        F.lag("trigger_start").over(order).alias("_prev_trigger"),
+        F.max("_max_ts").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("_upto_prev"),
+        F.max("_max_ts").over(order.rowsBetween(Window.unboundedPreceding, -2)).alias("_upto_prev2"),
     ).select(
         "trigger_start",
-        (F.col("_prev_max") - F.expr(f"INTERVAL {delay_minutes} MINUTES")).alias("watermark"),
+        (
+            F.when(F.col("_prev_trigger") == F.col("trigger_start") - step, F.col("_upto_prev2"))
+            .otherwise(F.col("_upto_prev"))
+            - delay
+        ).alias("watermark"),
     )
     flagged = with_batch.join(running, on="trigger_start", how="inner").withColumn(
         "window_end", w.end

@@ -144,3 +144,27 @@ def test_message_stream_reads_a_single_file(spark, tmp_path):
         .trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.table("single_file").count() == 1
+
+
+def test_late_drop_replay_matches_a_real_stream(spark):
+    """Messages fed one arrival day per micro-batch: the replayed drop report
+    names as many events as the stream's operators dropped."""
+    from conftest import data_dir
+    from playmart.plans.events import late_event_drops, parse_distinct_messages
+    from playmart.sources.tables import read_table
+
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1000")
+    raw = read_table(spark, data_dir("sf0.001"), "play_messages")
+    days = sorted(r[0] for r in raw.select(F.to_date("kafka_ts").alias("d")).distinct().collect())
+    base = tempfile.mkdtemp(prefix="late-")
+    src, sink, ckpt = (os.path.join(base, p) for p in ("src", "sink", "ckpt"))
+    os.makedirs(src)
+    for n, day in enumerate(days):
+        path = os.path.join(src, f"part-{n:03d}")
+        raw.filter(F.to_date("kafka_ts") == F.lit(day)).coalesce(1).write.parquet(path)
+        for name in os.listdir(path):
+            os.utime(os.path.join(path, name), (1_000_000 + n, 1_000_000 + n))
+    query = run_counts(spark, src, sink, ckpt)
+    dropped = windowed.rows_dropped_by_watermark(query)
+    replay = late_event_drops(parse_distinct_messages(raw), trigger="1 day").count()
+    assert dropped > 0 and replay == dropped
