@@ -71,5 +71,7 @@ def event_instant(c) -> Column:
     Anything unreadable ('', 'junk') gives NULL.
     """
     text = F.trim(_col(c))
+    # ISO-8601 allows hh:mm without seconds; Spark's cast needs the seconds.
+    text = F.regexp_replace(text, r"^(.*[T ][0-9]{1,2}:[0-9]{2})((Z|z|[+-].*)?)$", "$1:00$2")
     with_zone = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
     return with_zone.try_cast("timestamp")
