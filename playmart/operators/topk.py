@@ -36,15 +36,15 @@ def first_rows(df: DataFrame, n: int, columns: Sequence[str] | None = None, seed
     """
     columns = list(columns or df.columns)
     key = F.struct(*[F.col(c) for c in columns])
+    order = [F.col(c).asc_nulls_first() for c in columns]
     total = df.count()
     if total <= n:
-        return df
+        return df.orderBy(*order)
     fraction = min(1.0, (1.2 * n + 1000) / total)
     expected = n * fraction
     k = int(expected + 4 * expected ** 0.5 + 10)
     sample = df.sample(fraction=fraction, seed=seed).select(key.alias("_k"))
     cut = sample.orderBy("_k").limit(k).agg(F.max("_k").alias("t"), F.count(F.lit(1)).alias("m")).first()
-    order = [F.col(c).asc_nulls_first() for c in columns]
     if cut["m"] == k:
         fields = {f.name: f.dataType for f in df.schema.fields}
         t = F.struct(*[F.lit(cut["t"][c]).cast(fields[c]).alias(c) for c in columns])
