@@ -94,11 +94,28 @@ def start_landing(messages: DataFrame, store_path: str, checkpoint: str, trigger
     return writer.start()
 
 
-def landed_events(spark, store_path: str) -> DataFrame:
-    """The event table: one row per event_id, smallest stored position wins."""
-    stored = _existing(spark, store_path)
-    if stored is None:
+def smallest_positions(stored: DataFrame) -> DataFrame:
+    """Per event_id the stored row with the smallest (partition, offset), all columns kept."""
+    return first_row_per_key(stored, ["event_id"], order=[F.col("kafka_partition"), F.col("kafka_offset")])
+
+
+def landed_events(spark, store_path: str, snapshot_root: str | None = None) -> DataFrame:
+    """The event table: one row per event_id, smallest stored position wins.
+
+    With `snapshot_root`, only batches after the latest snapshot are merged
+    with it (see `playmart.streaming.compaction`).
+    """
+    if _existing(spark, store_path) is None:
         from playmart.sources.schemas import PLAY_EVENT
 
         return spark.createDataFrame([], PLAY_EVENT).withColumn("event_ts", F.lit(None).cast("timestamp"))
-    return merge_retries(stored)
+    from playmart.streaming.compaction import read_resolved
+
+    return read_resolved(spark, store_path, snapshot_root, smallest_positions).select(*LANDED_COLUMNS)
+
+
+def compact_landed_events(spark, store_path: str, snapshot_root: str) -> int | None:
+    """Snapshot the merged event table of every committed batch."""
+    from playmart.streaming.compaction import compact
+
+    return compact(spark, store_path, snapshot_root, smallest_positions)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.config import TRIGGER_INTERVAL, WATERMARK_DELAY, WINDOW_DURATION
 from playmart.operators.dedup import first_row_per_key
+from playmart.streaming.compaction import compact, read_resolved
 from playmart.plans.events import MESSAGE_KEY, WINDOW_COUNT_COLUMNS, parse_events, window_counts
 
 
@@ -78,13 +79,23 @@ def window_changes(spark: SparkSession, sink_path: str) -> DataFrame:
     return spark.read.parquet(sink_path).select("batch_id", *WINDOW_COUNT_COLUMNS)
 
 
-def current_window_counts(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The current count of every window and track: its latest emitted row."""
-    changes = window_changes(spark, sink_path)
-    latest = first_row_per_key(
-        changes, ["window_start", "track_id"], order=[F.bitwise_not(F.col("batch_id"))]
-    )
-    return latest.select(*WINDOW_COUNT_COLUMNS)
+def latest_rows(changes: DataFrame) -> DataFrame:
+    """The latest emitted row per (window_start, track_id), all columns kept."""
+    return first_row_per_key(changes, ["window_start", "track_id"], order=[F.bitwise_not(F.col("batch_id"))])
+
+
+def current_window_counts(spark: SparkSession, sink_path: str, snapshot_root: str | None = None) -> DataFrame:
+    """The current count of every window and track: its latest emitted row.
+
+    With `snapshot_root`, only the batches after the latest snapshot are
+    read from the change log (see `playmart.streaming.compaction`).
+    """
+    return read_resolved(spark, sink_path, snapshot_root, latest_rows).select(*WINDOW_COUNT_COLUMNS)
+
+
+def compact_window_counts(spark: SparkSession, sink_path: str, snapshot_root: str) -> int | None:
+    """Snapshot the current window counts of every committed batch."""
+    return compact(spark, sink_path, snapshot_root, latest_rows)
 
 
 def rows_dropped_by_watermark(query: StreamingQuery) -> int:

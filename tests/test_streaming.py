@@ -168,3 +168,32 @@ def test_late_drop_replay_matches_a_real_stream(spark):
     dropped = windowed.rows_dropped_by_watermark(query)
     replay = late_event_drops(parse_distinct_messages(raw), trigger="1 day").count()
     assert dropped > 0 and replay == dropped
+
+
+def test_snapshots_keep_results_and_prune_old_batches(spark):
+    base = tempfile.mkdtemp(prefix="snap-")
+    src, sink, ckpt, snap = (os.path.join(base, p) for p in ("src", "sink", "ckpt", "snap"))
+    land, lckpt, lsnap = (os.path.join(base, p) for p in ("land", "lckpt", "lsnap"))
+    os.makedirs(src)
+    rows = [[message(i, i % 9, track=f"t{i % 2}", event_id=f"e{i % 4}")] for i in range(8)]
+
+    def run_all():
+        run_counts(spark, src, sink, ckpt)
+        stream = spark.readStream.schema(PLAY_MESSAGES).option("maxFilesPerTrigger", 1) \
+            .option("recursiveFileLookup", "true").parquet(src)
+        landing.start_landing(stream, land, lckpt, available_now=True).awaitTermination()
+
+    for n, r in enumerate(rows[:4]):
+        add_batch(spark, src, n, r)
+    run_all()
+    assert windowed.compact_window_counts(spark, sink, snap) is not None
+    assert landing.compact_landed_events(spark, land, lsnap) is not None
+    for n, r in enumerate(rows[4:], start=4):
+        add_batch(spark, src, n, r)
+    run_all()
+    assert sorted(windowed.current_window_counts(spark, sink, snap).collect()) == \
+        sorted(windowed.current_window_counts(spark, sink).collect())
+    assert sorted(landing.landed_events(spark, land, lsnap).collect()) == \
+        sorted(landing.landed_events(spark, land).collect())
+    plan = windowed.current_window_counts(spark, sink, snap)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "batch_id" in plan
