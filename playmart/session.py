@@ -21,11 +21,22 @@ RECOMMENDED = {
 }
 
 
-def build_session(app_name: str = "playmart", master: str | None = None, **conf: str) -> SparkSession:
+# Keeps streaming state in RocksDB off the JVM heap: slower to start, but
+# the choice for large state (many open windows, long dedup horizons).
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def build_session(
+    app_name: str = "playmart", master: str | None = None, rocksdb_state: bool = False, **conf: str
+) -> SparkSession:
     """Get or create a session with the recommended settings (overridable)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED, **conf}.items():
+    extra = ROCKSDB_STATE if rocksdb_state else {}
+    for key, value in {**RECOMMENDED, **extra, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

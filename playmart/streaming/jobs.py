@@ -29,8 +29,15 @@ def run_window_counts(spark: SparkSession, source_root: str) -> str:
 
 
 def windowed_play_counts(spark: SparkSession, source_root: str) -> DataFrame:
-    """Current window counts after streaming all messages (one row per window and track)."""
-    return windowed.current_window_counts(spark, run_window_counts(spark, source_root))
+    """Current window counts after streaming all messages (one row per window and track).
+
+    The change log is compacted into a snapshot after the run, so this and
+    later reads resolve only the batches the snapshot does not cover.
+    """
+    sink = run_window_counts(spark, source_root)
+    snapshots = sink + "_snapshots"
+    windowed.compact_window_counts(spark, sink, snapshots)
+    return windowed.current_window_counts(spark, sink, snapshots)
 
 
 def incremental_window_updates(spark: SparkSession, source_root: str) -> DataFrame:
@@ -47,8 +54,11 @@ def run_landing(spark: SparkSession, source_root: str) -> str:
 
 
 def land_play_events(spark: SparkSession, source_root: str) -> DataFrame:
-    """The landed event table: one row per event_id."""
-    return landing.landed_events(spark, run_landing(spark, source_root))
+    """The landed event table: one row per event_id (compacted after the run)."""
+    store = run_landing(spark, source_root)
+    snapshots = store + "_snapshots"
+    landing.compact_landed_events(spark, store, snapshots)
+    return landing.landed_events(spark, store, snapshots)
 
 
 def stream_monitor(spark: SparkSession, source_root: str) -> DataFrame:
