@@ -105,12 +105,18 @@ def trending_tracks(windows: DataFrame, k: int = 8) -> DataFrame:
 def trending_tracks_named(windows: DataFrame, enriched: DataFrame, k: int = 8) -> DataFrame:
     """Trending tracks with catalogue name and credit (NULL when unknown).
 
-    The trending side holds at most k rows, a proven bound, so it is the
-    broadcast side of the join.
+    The top k rows (a proven bound) are computed first; their ids then
+    filter the catalogue with `isin`, which Catalyst pushes through the
+    deduplication and the history join down to both Parquet scans, so only
+    the row groups that can hold those ids are read and nothing else of the
+    catalogue is shuffled.
     """
     top = trending_tracks(windows, k)
-    names = enriched.select("track_id", "track_name", "artists").filter(F.col("track_id").isNotNull())
-    joined = names.join(F.broadcast(top), on="track_id", how="right")
+    rows = top.collect()
+    ids = [r["track_id"] for r in rows if r["track_id"] is not None]
+    spark = windows.sparkSession
+    names = enriched.filter(F.col("track_id").isin(ids)).select("track_id", "track_name", "artists")
+    joined = spark.createDataFrame(rows, top.schema).join(names, on="track_id", how="left")
     return joined.select("rank", "track_id", "score", "track_name", "artists").orderBy("rank")
 
 
