@@ -295,18 +295,21 @@ def daily_listeners_approx(spark: SparkSession, source_root: str) -> DataFrame:
     from playmart.streaming.landing import merge_retries
 
     src = Sources(spark, source_root)
-    return events.daily_listeners_approx(merge_retries(events.parse_events(src.play_messages)))
+    landed = merge_retries(events.parse_events(src.play_messages), ("event_id", "track_id", "user_id", "event_ts"))
+    return events.daily_listeners_approx(landed)
 
 
 def device_daily_plays(spark: SparkSession, source_root: str) -> DataFrame:
     """Plays, skips and likes per device type and day, over landed events."""
     from playmart.streaming.landing import merge_retries
 
-    return analytics.device_daily_plays(merge_retries(events.parse_events(Sources(spark, source_root).play_messages)))
+    parsed = events.parse_events(Sources(spark, source_root).play_messages)
+    return analytics.device_daily_plays(merge_retries(parsed, ("event_id", "device_type", "event_type", "event_ts")))
 
 
 def country_top_tracks(spark: SparkSession, source_root: str) -> DataFrame:
     """Five most played tracks per country, over landed events."""
     from playmart.streaming.landing import merge_retries
 
-    return analytics.country_top_tracks(merge_retries(events.parse_events(Sources(spark, source_root).play_messages)))
+    parsed = events.parse_events(Sources(spark, source_root).play_messages)
+    return analytics.country_top_tracks(merge_retries(parsed, ("event_id", "country", "track_id", "event_type")))

@@ -456,3 +456,8 @@ SELECT country, rank, track_id, plays FROM (
           WHERE event_type = 'play' AND country IS NOT NULL AND track_id IS NOT NULL
           GROUP BY country, track_id))
 WHERE rank <= 5"""
+
+DAILY_LISTENERS = f"""WITH {LANDED_CTE}
+SELECT track_id, CAST(event_ts AS DATE) AS day, count(DISTINCT user_id) AS listeners
+FROM landed WHERE track_id IS NOT NULL AND user_id IS NOT NULL
+GROUP BY track_id, CAST(event_ts AS DATE)"""

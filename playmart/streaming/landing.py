@@ -12,18 +12,20 @@ from playmart.sources.schemas import EVENT_FIELDS
 LANDED_COLUMNS = (*EVENT_FIELDS, "event_ts")
 
 
-def merge_retries(parsed: DataFrame) -> DataFrame:
+def merge_retries(parsed: DataFrame, columns=LANDED_COLUMNS) -> DataFrame:
     """One event per non-NULL event_id: the message with the smallest
     (kafka_partition, kafka_offset) wins when retries differ.
 
     A partial `min` per event_id, so retries of one event meet as one row per
-    task before the shuffle.
+    task before the shuffle. Only `columns` ride along with the winner, so a
+    caller that needs three fields passes three and the shuffle stays narrow.
     """
+    payload = [c for c in columns if c != "event_id"]
     rows = parsed.filter(F.col("event_id").isNotNull()).select(
-        "event_id", "kafka_partition", "kafka_offset", *[c for c in LANDED_COLUMNS if c != "event_id"]
+        "event_id", "kafka_partition", "kafka_offset", *payload
     )
     best = first_row_per_key(rows, ["event_id"], order=[F.col("kafka_partition"), F.col("kafka_offset")])
-    return best.select(*LANDED_COLUMNS)
+    return best.select("event_id", *payload)
 
 
 def _existing(spark, path: str):

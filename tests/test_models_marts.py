@@ -114,3 +114,17 @@ def test_window_counts_boundaries_and_other_types(spark):
         ("2026-01-01 00:10:00", "", 0, 0, 0),
         ("2026-01-01 00:10:00", "u", 0, 0, 0),
     ]
+
+
+def test_listener_sketch_within_five_percent(spark):
+    # Made-up listening events: a few hundred users per track and day.
+    rows = [
+        (f"t{t}", f"user_{u}", dt.datetime(2026, 1, 1 + d, 12, 0))
+        for t in range(3) for d in range(2) for u in range(0, 300 + 150 * t, 1 + d)
+    ]
+    df = spark.createDataFrame(rows, "track_id string, user_id string, event_ts timestamp")
+    exact = {(r.track_id, r.day): r.listeners for r in events.daily_listeners_approx(df).collect()}
+    sketch = {(r.track_id, r.day): r.listeners for r in events.daily_listeners_approx(df, 0.01).collect()}
+    assert exact.keys() == sketch.keys()
+    for key, n in exact.items():
+        assert sketch[key] >= 1 and abs(sketch[key] - n) <= 0.05 * n

@@ -55,6 +55,7 @@ CASES = {
     "quality_gate_raw": (gates.quality_gate_raw, ref.QUALITY_GATE_RAW),
     "quality_gate_staging": (gates.quality_gate_staging, ref.QUALITY_GATE_STAGING),
     "quality_gate_marts": (gates.quality_gate_marts, ref.QUALITY_GATE_MARTS),
+    "daily_listeners_approx": (jobs.daily_listeners_approx, ref.DAILY_LISTENERS),
     "device_daily_plays": (jobs.device_daily_plays, ref.DEVICE_DAILY_PLAYS),
     "country_top_tracks": (jobs.country_top_tracks, ref.COUNTRY_TOP_TRACKS),
 }
