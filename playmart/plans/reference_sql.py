@@ -461,3 +461,20 @@ DAILY_LISTENERS = f"""WITH {LANDED_CTE}
 SELECT track_id, CAST(event_ts AS DATE) AS day, count(DISTINCT user_id) AS listeners
 FROM landed WHERE track_id IS NOT NULL AND user_id IS NOT NULL
 GROUP BY track_id, CAST(event_ts AS DATE)"""
+
+FEATURE_STORE = f"""WITH {FEATURE_CTE} SELECT * FROM feature_store"""
+
+FEATURE_VECTORS = f"""WITH {FEATURE_CTE}
+SELECT track_id,
+    [CAST(danceability AS DOUBLE), energy, loudness, speechiness, acousticness, instrumentalness,
+     liveness, valence, tempo, CAST(rolling_30d_plays AS DOUBLE)] AS features,
+    popularity_label
+FROM feature_store
+WHERE danceability IS NOT NULL AND NOT isnan(danceability) AND energy IS NOT NULL AND NOT isnan(energy)
+  AND loudness IS NOT NULL AND NOT isnan(loudness) AND speechiness IS NOT NULL AND NOT isnan(speechiness)
+  AND acousticness IS NOT NULL AND NOT isnan(acousticness)
+  AND instrumentalness IS NOT NULL AND NOT isnan(instrumentalness)
+  AND liveness IS NOT NULL AND NOT isnan(liveness) AND valence IS NOT NULL AND NOT isnan(valence)
+  AND tempo IS NOT NULL AND NOT isnan(tempo) AND rolling_30d_plays IS NOT NULL"""
+
+ENRICHED_TRACKS = f"""WITH {ENRICHED_CTE} SELECT * FROM enriched"""

@@ -43,6 +43,8 @@ def normalise(value, digits=9):
         return ("num", round(value, digits))
     if isinstance(value, int) and not isinstance(value, bool):
         return ("num", round(float(value), digits))
+    if isinstance(value, (list, tuple)):
+        return ("list", tuple(normalise(v, digits) for v in value))
     if hasattr(value, "isoformat"):
         if hasattr(value, "tzinfo") and value.tzinfo is not None:
             value = value.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)

@@ -68,3 +68,20 @@ def test_first_rows_matches_full_sort(spark):
         got = first_rows(df, n).collect()
         want = df.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).limit(n).collect()
         assert multiset(got) == multiset(want)
+
+
+def test_sketch_quartiles_rank_error(spark):
+    from playmart.plans.analytics import tempo_quartiles_approx
+
+    rng = random.Random(11)
+    values = [round(rng.uniform(40, 220), 3) for _ in range(20000)] + [float("nan"), None, 0.0]
+    df = spark.createDataFrame([(v,) for v in values], "tempo double")
+    r = tempo_quartiles_approx(df).first()
+    clean = sorted(v for v in values if v is not None and v == v)
+    n = len(clean)
+    assert r.n == n and r.min_tempo == clean[0] and r.max_tempo == clean[-1]
+    for p, q in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+        assert q in clean
+        lo = clean.index(q)
+        hi = n - 1 - clean[::-1].index(q)
+        assert lo - 0.01 * n <= p * n <= hi + 1 + 0.01 * n

@@ -9,6 +9,7 @@ import pytest
 
 from conftest import data_dir, multiset
 from playmart.plans import jobs, publish, reference_sql as ref
+from playmart.ml import jobs as ml_jobs
 from playmart.quality import gates
 from playmart.sources.schemas import RAW_SCHEMAS
 from playmart.sources.tables import table_path
@@ -56,6 +57,9 @@ CASES = {
     "quality_gate_staging": (gates.quality_gate_staging, ref.QUALITY_GATE_STAGING),
     "quality_gate_marts": (gates.quality_gate_marts, ref.QUALITY_GATE_MARTS),
     "daily_listeners_approx": (jobs.daily_listeners_approx, ref.DAILY_LISTENERS),
+    "feature_store": (publish.feature_store, ref.FEATURE_STORE),
+    "feature_vectors": (jobs.feature_vectors, ref.FEATURE_VECTORS),
+    "genre_label_index": (ml_jobs.genre_label_index, ref.GENRE_LABEL_INDEX),
     "device_daily_plays": (jobs.device_daily_plays, ref.DEVICE_DAILY_PLAYS),
     "country_top_tracks": (jobs.country_top_tracks, ref.COUNTRY_TOP_TRACKS),
 }
@@ -81,3 +85,26 @@ def test_query_matches_reference_sql(spark, name, scale):
     assert got.columns == want_cols
     rows = got.collect()
     assert multiset(rows) == multiset(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_enrich_tracks_written_table(spark, scale):
+    folder = data_dir(scale)
+    got = publish.enrich_tracks(spark, folder)
+    assert got.select("loaded_at").distinct().count() == 1
+    want = duck(folder).execute(ref.ENRICHED_TRACKS).fetchall()
+    assert multiset(got.drop("loaded_at").collect()) == multiset(want)
+
+
+def test_star_schema_tables_as_written(spark):
+    from playmart.workspace import layer_path, workspace
+
+    folder = data_dir("sf0.001")
+    report = {r.table_name: r.rows for r in publish.build_star_schema(spark, folder).collect()}
+    base = workspace(spark, folder)
+    con = duck(folder)
+    for name, sql in (("dim_track", ref.DIM_TRACK), ("dim_artist", ref.DIM_ARTIST), ("dim_date", ref.DIM_DATE),
+                      ("dim_platform", ref.DIM_PLATFORM), ("fact_streams", ref.FACT_STREAMS)):
+        written = spark.read.parquet(layer_path(base, "marts", name)).collect()
+        assert report[name] == len(written)
+        assert multiset(written) == multiset(con.execute(sql).fetchall())
