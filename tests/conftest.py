@@ -24,6 +24,7 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="playmart-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
