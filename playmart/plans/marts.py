@@ -110,18 +110,25 @@ def chart_matched(enriched: DataFrame, staged_chart: DataFrame) -> DataFrame:
     execution on its measured size), a sort-merge join otherwise.
     """
     chart = best_chart_entry_per_key(staged_chart).select(
-        "_title_key", "_artist_key", *[F.col(src).alias(dst) for src, dst in CHART_METRICS],
+        F.lit(False).alias("_nokey"), "_title_key", "_artist_key",
+        *[F.col(src).alias(dst) for src, dst in CHART_METRICS],
         F.lit(True).alias("_matched"),
     )
+    title, artist = match_key("track_name"), match_key(primary_artist("artists"))
+    # Tracks without a full match key can never match. Instead of NULL keys,
+    # which would all hash to one task, they get a flag no chart row carries
+    # and their own track id, so they spread like any other key.
+    nokey = title.isNull() | artist.isNull()
     tracks = enriched.withColumns(
         {
-            "_title_key": match_key("track_name"),
-            "_artist_key": match_key(primary_artist("artists")),
+            "_nokey": nokey,
+            "_title_key": F.when(nokey, F.coalesce(F.col("track_id"), F.lit(""))).otherwise(title),
+            "_artist_key": F.when(nokey, F.lit("")).otherwise(artist),
         }
     )
-    joined = tracks.join(chart, on=["_title_key", "_artist_key"], how="left")
+    joined = tracks.join(chart, on=["_nokey", "_title_key", "_artist_key"], how="left")
     return joined.withColumn("is_charting", F.coalesce(F.col("_matched"), F.lit(False))).drop(
-        "_title_key", "_artist_key", "_matched"
+        "_nokey", "_title_key", "_artist_key", "_matched"
     )
 
 
