@@ -28,9 +28,10 @@ def merge_retries(parsed: DataFrame, columns=LANDED_COLUMNS) -> DataFrame:
     return best.select("event_id", *payload)
 
 
-def _existing(spark, path: str):
+def _existing(spark, path: str, base: str | None = None):
     try:
-        return spark.read.parquet(path)
+        reader = spark.read.option("basePath", base) if base else spark.read
+        return reader.parquet(path)
     except Exception as exc:  # a store with no batch yet has no files
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
@@ -40,10 +41,11 @@ def _existing(spark, path: str):
 def landing_writer(path: str):
     """foreachBatch function merging a micro-batch into the event store.
 
-    The store is Parquet partitioned by `batch_id` and `event_date`. A batch
-    keeps per event_id its smallest (partition, offset) message, drops those
-    already stored by an earlier batch with a smaller-or-equal position (the
-    check reads three columns of the touched event dates only), and
+    The store is Parquet partitioned by `event_date` then `batch_id`. A batch
+    keeps per event_id its smallest (partition, offset) message and drops
+    those an earlier batch already stored with a smaller-or-equal position.
+    That check lists and reads only the folders of the event dates the batch
+    touches (one glob path) and only three columns of them. The batch then
     overwrites its own partitions, so a replayed batch writes the same rows
     again instead of adding them. `landed_events` resolves the rare retry
     that reaches a later batch with a smaller position.
@@ -58,10 +60,11 @@ def landing_writer(path: str):
             ["event_id"],
             order=[F.col("kafka_partition"), F.col("kafka_offset")],
         ).withColumn("event_date", utc_date("event_ts"))
-        stored = _existing(spark, path)
-        if stored is not None:
-            dates = [r[0] for r in candidates.select("event_date").distinct().collect()]
-            earlier = stored.filter((F.col("batch_id") < batch_id) & F.col("event_date").isin(dates)).select(
+        # The dates of one micro-batch: bounded by the time it spans.
+        dates = sorted(str(r[0]) for r in candidates.select("event_date").distinct().collect())
+        earlier = _existing(spark, f"{path}/event_date={{{','.join(dates)}}}", base=path) if dates else None
+        if earlier is not None:
+            earlier = earlier.filter(F.col("batch_id") < batch_id).select(
                 F.col("event_id").alias("_id"), F.col("kafka_partition").alias("_p"), F.col("kafka_offset").alias("_o")
             )
             seen = (F.col("event_id") == F.col("_id")) & (
@@ -72,7 +75,7 @@ def landing_writer(path: str):
             candidates.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", "event_date")
+            .partitionBy("event_date", "batch_id")
             .parquet(path)
         )
 
