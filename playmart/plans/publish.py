@@ -18,6 +18,7 @@ from playmart.plans.jobs import Models
 from playmart.quality.rules import gate_passes, validate
 from playmart.quality.suites import marts_fact_suite, raw_tracks_suite, staging_tracks_suite
 from playmart.sources import loader
+from playmart.sources.layers import materialize, read_layer
 from playmart.sources.schemas import BATCH_SOURCES
 from playmart.sources.tables import Sources, table_path
 from playmart.workspace import layer_path, workspace
@@ -65,11 +66,23 @@ def feature_store(spark: SparkSession, source_root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def build_marts(spark: SparkSession, enriched: DataFrame, src: Sources, base: str) -> list[tuple[str, str, int]]:
+def catalog_layer(base: str, layer: str) -> str:
+    """Catalog database of one warehouse layer: one per warehouse folder, so
+    tables built from different sources never replace each other."""
+    return f"{layer}_{base.rstrip('/').rsplit('/', 1)[-1]}"
+
+
+# Published marts joined on track_id downstream, bucketed alike so those
+# joins need no shuffle.
+TRACK_BUCKETED = ("dim_track", "fact_streams")
+
+
+def build_marts(spark: SparkSession, enriched: DataFrame, src: Sources, base: str, buckets: int = 64) -> list[tuple[str, str, int]]:
     """Publish the staging views and write the marts; returns (layer, table, rows).
 
     The enriched table is read once from storage and both the dimension and
-    the fact reuse the one chart match built from it.
+    the fact reuse the one chart match built from it. `dim_track` and
+    `fact_streams` are catalog tables bucketed by track_id.
     """
     staged_chart = staging.staged_chart_entries(src.chart_entries)
     staged_genre = staging.staged_genre_tracks(src.genre_tracks)
@@ -87,10 +100,23 @@ def build_marts(spark: SparkSession, enriched: DataFrame, src: Sources, base: st
     }
     out = []
     for name, df in built.items():
-        out.append(("marts", name, _write(df, layer_path(base, "marts", name))))
+        path = layer_path(base, "marts", name)
+        if name in TRACK_BUCKETED:
+            table = materialize(df, catalog_layer(base, "marts"), name, path=path, bucket_by="track_id", buckets=buckets)
+            rows = spark.table(table).count()
+        else:
+            rows = _write(df, path)
+        out.append(("marts", name, rows))
     return out
 
 
+def published_marts(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The published (dim_track, fact_streams), read through the catalog so
+    their bucketing is known to the planner."""
+    layer = catalog_layer(base, "marts")
+    return read_layer(spark, layer, "dim_track"), read_layer(spark, layer, "fact_streams")
+
+
 def build_star_schema(spark: SparkSession, source_root: str) -> DataFrame:
     """Staging views and the star-schema marts in one run; rows per table."""
     base = workspace(spark, source_root)
@@ -141,8 +167,7 @@ def hourly_batch_refresh(
 
     for layer, name, rows in build_marts(spark, enriched, raw, base):
         log.append((f"build:{name}", "ok", rows))
-    dim = spark.read.parquet(layer_path(base, "marts", "dim_track"))
-    fact = spark.read.parquet(layer_path(base, "marts", "fact_streams"))
+    dim, fact = published_marts(spark, base)
     if not _gate(log, "gate:marts", validate(fact, marts_fact_suite(marts_min_rows))):
         return finish()
 

@@ -9,12 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def materialize(df: DataFrame, layer: str, name: str, kind: str = "table", path: str | None = None) -> str:
+def materialize(
+    df: DataFrame,
+    layer: str,
+    name: str,
+    kind: str = "table",
+    path: str | None = None,
+    bucket_by: str | None = None,
+    buckets: int = 64,
+) -> str:
     """Publish `df` as `layer.name`; returns the name it is reachable under.
 
     kind='view' registers a temporary view `layer__name`; kind='table'
     overwrites the catalog table `layer.name` (stored at `path` when given),
-    creating the database if needed.
+    creating the database if needed. `bucket_by` hash-buckets and sorts the
+    table by that column: two tables bucketed alike on a join key are joined
+    later without a shuffle, read through the catalog (`read_layer`).
     """
     spark = df.sparkSession
     if kind == "view":
@@ -25,6 +35,8 @@ def materialize(df: DataFrame, layer: str, name: str, kind: str = "table", path:
         raise ValueError(f"unknown kind {kind!r}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
     writer = df.write.mode("overwrite").format("parquet")
+    if bucket_by:
+        writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(f"`{layer}`.`{name}`")

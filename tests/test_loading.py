@@ -72,3 +72,18 @@ def test_materialize_view_and_table(spark, tmp_path):
     materialize(df, "marts", "numbers", path=str(tmp_path / "numbers"))
     materialize(spark.range(5), "marts", "numbers", path=str(tmp_path / "numbers"))
     assert read_layer(spark, "marts", "numbers").count() == 5
+
+
+def test_bucketed_marts_join_without_shuffle(spark):
+    from playmart.plans import features
+    from playmart.workspace import workspace
+
+    folder = data_dir("sf0.001")
+    publish.build_star_schema(spark, folder)
+    dim, fact = publish.published_marts(spark, workspace(spark, folder))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = features.feature_store(dim, fact)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
