@@ -71,8 +71,11 @@ def landing_writer(path: str):
                 F.struct(F.col("_p"), F.col("_o")) <= F.struct(F.col("kafka_partition"), F.col("kafka_offset"))
             )
             candidates = candidates.join(earlier, seen, "left_anti")
+        # One task per event date: each (date, batch) folder gets one file
+        # rather than one per shuffle partition.
         (
             candidates.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .repartition("event_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date", "batch_id")
