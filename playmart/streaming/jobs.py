@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.config import STREAM_LAYOUT_VERSION
 from playmart.sources.messages import encode_events, message_stream, write_messages
 from playmart.sources.tables import table_path
 from playmart.streaming import landing, monitor, windowed
@@ -17,7 +18,8 @@ from playmart.workspace import layer_path, workspace
 
 def _paths(spark, source_root, name):
     base = workspace(spark, source_root)
-    return layer_path(base, "raw", name), layer_path(base, "checkpoints", name)
+    versioned = f"{name}_v{STREAM_LAYOUT_VERSION}"
+    return layer_path(base, "raw", versioned), layer_path(base, "checkpoints", versioned)
 
 
 def run_window_counts(spark: SparkSession, source_root: str) -> str:

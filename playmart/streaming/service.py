@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from playmart.config import TRIGGER_INTERVAL
+from playmart.config import STREAM_LAYOUT_VERSION, TRIGGER_INTERVAL
 from playmart.session import build_session
 from playmart.sources.messages import kafka_message_stream, message_stream
 from playmart.streaming import landing, windowed
@@ -38,14 +38,13 @@ def main(argv=None) -> int:
     else:
         messages = message_stream(spark, args.files)
     base = args.warehouse.rstrip("/")
+    v = STREAM_LAYOUT_VERSION
     if args.query == "window_counts":
-        query = windowed.start_window_counts(
-            messages, f"{base}/raw/play_events_windowed", f"{base}/checkpoints/play_events_windowed", args.trigger
-        )
+        name = f"play_events_windowed_v{v}"
+        query = windowed.start_window_counts(messages, f"{base}/raw/{name}", f"{base}/checkpoints/{name}", args.trigger)
     else:
-        query = landing.start_landing(
-            messages, f"{base}/raw/play_events", f"{base}/checkpoints/play_events", args.trigger
-        )
+        name = f"play_events_v{v}"
+        query = landing.start_landing(messages, f"{base}/raw/{name}", f"{base}/checkpoints/{name}", args.trigger)
     query.awaitTermination()
     return 0
 
