@@ -102,7 +102,11 @@ def build_marts(spark: SparkSession, enriched: DataFrame, src: Sources, base: st
     for name, df in built.items():
         path = layer_path(base, "marts", name)
         if name in TRACK_BUCKETED:
-            table = materialize(df, catalog_layer(base, "marts"), name, path=path, bucket_by="track_id", buckets=buckets)
+            database = catalog_layer(base, "marts")
+            table = materialize(
+                df, database, name, path=path, bucket_by="track_id", buckets=buckets,
+                database_location=layer_path(base, "catalog", database),
+            )
             rows = spark.table(table).count()
         else:
             rows = _write(df, path)

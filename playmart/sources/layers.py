@@ -17,6 +17,7 @@ def materialize(
     path: str | None = None,
     bucket_by: str | None = None,
     buckets: int = 64,
+    database_location: str | None = None,
 ) -> str:
     """Publish `df` as `layer.name`; returns the name it is reachable under.
 
@@ -25,6 +26,7 @@ def materialize(
     creating the database if needed. `bucket_by` hash-buckets and sorts the
     table by that column: two tables bucketed alike on a join key are joined
     later without a shuffle, read through the catalog (`read_layer`).
+    `database_location` places a newly created database's folder.
     """
     spark = df.sparkSession
     if kind == "view":
@@ -33,7 +35,8 @@ def materialize(
         return view
     if kind != "table":
         raise ValueError(f"unknown kind {kind!r}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+    location = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`{location}")
     writer = df.write.mode("overwrite").format("parquet")
     if bucket_by:
         writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
