@@ -197,3 +197,55 @@ def test_snapshots_keep_results_and_prune_old_batches(spark):
         sorted(landing.landed_events(spark, land).collect())
     plan = windowed.current_window_counts(spark, sink, snap)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "batch_id" in plan
+
+
+def test_batch_failing_after_its_write_is_replayed_without_double_counts(spark):
+    """A micro-batch writes its rows, then the job dies before the commit;
+    the restarted query replays that batch over its own partition."""
+    base = tempfile.mkdtemp(prefix="fail-")
+    src, sink, ckpt = (os.path.join(base, p) for p in ("src", "sink", "ckpt"))
+    os.makedirs(src)
+    for n in range(3):
+        add_batch(spark, src, n, [message(n, 1 + n, track="t1")])
+    write = windowed.replay_safe_writer(sink)
+    failed = []
+
+    def flaky(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("simulated executor loss after the write")
+
+    def run():
+        stream = spark.readStream.schema(PLAY_MESSAGES).option("maxFilesPerTrigger", 1) \
+            .option("recursiveFileLookup", "true").parquet(src)
+        return (windowed.windowed_counts_stream(stream).writeStream.outputMode("update")
+                .foreachBatch(flaky).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+
+    q = run()
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert failed == [1]
+    run().awaitTermination()
+    final = [(r.track_id, r.play_count) for r in windowed.current_window_counts(spark, sink).collect()]
+    assert final == [("t1", 3)]
+    assert spark.read.parquet(sink).filter(F.col("batch_id") == 1).count() == 1
+
+
+def test_processing_time_trigger(spark):
+    base = tempfile.mkdtemp(prefix="trigger-")
+    src, sink, ckpt = (os.path.join(base, p) for p in ("src", "sink", "ckpt"))
+    os.makedirs(src)
+    add_batch(spark, src, 0, [message(0, 1), message(1, 2, kind="skip")])
+    stream = spark.readStream.schema(PLAY_MESSAGES).option("recursiveFileLookup", "true").parquet(src)
+    q = windowed.start_window_counts(stream, sink, ckpt, trigger_interval="1 second")
+    try:
+        q.processAllAvailable()
+        add_batch(spark, src, 1, [message(2, 3)])
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    row = windowed.current_window_counts(spark, sink).first()
+    assert (row.play_count, row.skip_count) == (2, 1)
