@@ -249,3 +249,39 @@ def test_processing_time_trigger(spark):
         q.stop()
     row = windowed.current_window_counts(spark, sink).first()
     assert (row.play_count, row.skip_count) == (2, 1)
+
+
+def test_landing_batch_failing_after_its_write_is_replayed(spark):
+    base = tempfile.mkdtemp(prefix="landfail-")
+    src, store, ckpt = (os.path.join(base, p) for p in ("src", "store", "ckpt"))
+    os.makedirs(src)
+    add_batch(spark, src, 0, [message(0, 1, event_id="a"), message(1, 2, event_id="b")])
+    add_batch(spark, src, 1, [message(2, 3, event_id="c"), message(3, 1, event_id="a")])
+    write = landing.landing_writer(store)
+    failed = []
+
+    def flaky(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("simulated executor loss after the write")
+
+    def run():
+        from playmart.plans.events import parse_events
+
+        stream = spark.readStream.schema(PLAY_MESSAGES).option("maxFilesPerTrigger", 1) \
+            .option("recursiveFileLookup", "true").parquet(src)
+        return (parse_events(stream).writeStream.foreachBatch(flaky).option("checkpointLocation", ckpt)
+                .trigger(availableNow=True).start())
+
+    q = run()
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert failed == [1]
+    run().awaitTermination()
+    stored = spark.read.parquet(store)
+    assert sorted(r.event_id for r in stored.collect()) == ["a", "b", "c"]
+    got = {r.event_id: r.ts for r in landing.landed_events(spark, store).collect()}
+    assert set(got) == {"a", "b", "c"}
