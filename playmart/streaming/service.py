@@ -41,7 +41,10 @@ def main(argv=None) -> int:
     v = STREAM_LAYOUT_VERSION
     if args.query == "window_counts":
         name = f"play_events_windowed_v{v}"
-        query = windowed.start_window_counts(messages, f"{base}/raw/{name}", f"{base}/checkpoints/{name}", args.trigger)
+        query = windowed.start_window_counts(
+            messages, f"{base}/raw/{name}", f"{base}/checkpoints/{name}", args.trigger,
+            drop_copies=not args.kafka,
+        )
     else:
         name = f"play_events_v{v}"
         query = landing.start_landing(messages, f"{base}/raw/{name}", f"{base}/checkpoints/{name}", args.trigger)

@@ -20,16 +20,24 @@ from playmart.streaming.compaction import compact, read_resolved
 from playmart.plans.events import MESSAGE_KEY, WINDOW_COUNT_COLUMNS, parse_events, window_counts
 
 
-def windowed_counts_stream(messages: DataFrame, delay: str = WATERMARK_DELAY, duration: str = WINDOW_DURATION) -> DataFrame:
+def windowed_counts_stream(
+    messages: DataFrame,
+    delay: str = WATERMARK_DELAY,
+    duration: str = WINDOW_DURATION,
+    drop_copies: bool = True,
+) -> DataFrame:
     """The streaming aggregate: parse, watermark, drop stored copies, count.
 
     Copies of one message (same topic, partition and offset) carry the same
     event time, so deduplicating within the watermark removes them with
-    bounded state. Resent messages (new offset) count again.
+    bounded state. Resent messages (new offset) count again. A Kafka source
+    delivers each offset once per checkpointed run, so there `drop_copies`
+    can be off and the extra state saved.
     """
     events = parse_events(messages).withWatermark("event_ts", delay)
-    distinct = events.dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
-    return window_counts(distinct, duration)
+    if drop_copies:
+        events = events.dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
+    return window_counts(events, duration)
 
 
 def replay_safe_writer(path: str):
@@ -53,6 +61,7 @@ def start_window_counts(
     checkpoint: str,
     trigger_interval: str | None = TRIGGER_INTERVAL,
     available_now: bool = False,
+    drop_copies: bool = True,
 ) -> StreamingQuery:
     """Start the windowed-count query in update mode.
 
@@ -61,7 +70,7 @@ def start_window_counts(
     is there and stops, for backfills and tests.
     """
     writer = (
-        windowed_counts_stream(messages)
+        windowed_counts_stream(messages, drop_copies=drop_copies)
         .writeStream.outputMode("update")
         .foreachBatch(replay_safe_writer(sink_path))
         .option("checkpointLocation", checkpoint)
