@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playmart.operators.topk import first_rows
 from playmart.plans import features, marts, staging
