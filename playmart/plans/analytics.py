@@ -199,3 +199,28 @@ def country_top_tracks(landed: DataFrame, k: int = 5) -> DataFrame:
         .filter(F.col("rank") <= k)
         .select("country", "rank", "track_id", "plays")
     )
+
+
+def artist_daily_listeners(landed: DataFrame, credits: DataFrame) -> DataFrame:
+    """Distinct listeners per credited artist name and UTC day, exactly.
+
+    Events are first reduced to distinct (track, day, user) rows with a
+    partial aggregate, so a hot track meets the credit join as one row per
+    listener and day rather than one per play; the credits are reduced to
+    distinct (track, name) pairs. The join result is reduced again to
+    distinct (name, day, user) before counting, each step pre-aggregated
+    within tasks.
+    """
+    listens = (
+        landed.filter(F.col("track_id").isNotNull() & F.col("user_id").isNotNull())
+        .select("track_id", utc_date("event_ts").alias("day"), "user_id")
+        .distinct()
+    )
+    names = credits.filter(F.col("track_id").isNotNull()).select("track_id", "artist_name").distinct()
+    return (
+        listens.join(names, on="track_id", how="inner")
+        .select("artist_name", "day", "user_id")
+        .distinct()
+        .groupBy("artist_name", "day")
+        .agg(F.count(F.lit(1)).alias("listeners"))
+    )

@@ -313,3 +313,12 @@ def country_top_tracks(spark: SparkSession, source_root: str) -> DataFrame:
 
     parsed = events.parse_events(Sources(spark, source_root).play_messages)
     return analytics.country_top_tracks(merge_retries(parsed, ("event_id", "country", "track_id", "event_type")))
+
+
+def artist_daily_listeners(spark: SparkSession, source_root: str) -> DataFrame:
+    """Distinct listeners per credited artist and day, over landed events."""
+    from playmart.streaming.landing import merge_retries
+
+    m = Models(spark, source_root)
+    landed = merge_retries(events.parse_events(m.src.play_messages), ("event_id", "track_id", "user_id", "event_ts"))
+    return analytics.artist_daily_listeners(landed, m.credits)

@@ -478,3 +478,10 @@ WHERE danceability IS NOT NULL AND NOT isnan(danceability) AND energy IS NOT NUL
   AND tempo IS NOT NULL AND NOT isnan(tempo) AND rolling_30d_plays IS NOT NULL"""
 
 ENRICHED_TRACKS = f"""WITH {ENRICHED_CTE} SELECT * FROM enriched"""
+
+ARTIST_DAILY_LISTENERS = f"""WITH {ENRICHED_CTE}, {CREDITS_CTE}, {LANDED_CTE}
+SELECT c.artist_name, CAST(l.event_ts AS DATE) AS day, count(DISTINCT l.user_id) AS listeners
+FROM landed l JOIN (SELECT DISTINCT track_id, artist_name FROM credits WHERE track_id IS NOT NULL) c
+    ON l.track_id = c.track_id
+WHERE l.user_id IS NOT NULL
+GROUP BY c.artist_name, CAST(l.event_ts AS DATE)"""

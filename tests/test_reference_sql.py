@@ -62,6 +62,7 @@ CASES = {
     "genre_label_index": (ml_jobs.genre_label_index, ref.GENRE_LABEL_INDEX),
     "device_daily_plays": (jobs.device_daily_plays, ref.DEVICE_DAILY_PLAYS),
     "country_top_tracks": (jobs.country_top_tracks, ref.COUNTRY_TOP_TRACKS),
+    "artist_daily_listeners": (jobs.artist_daily_listeners, ref.ARTIST_DAILY_LISTENERS),
 }
 
 
