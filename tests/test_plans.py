@@ -35,3 +35,19 @@ def test_dedup_is_partial_aggregate(spark):
 def test_top_k_is_take_ordered(spark):
     text = plan_text(jobs.trending_tracks(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in text
+
+
+READ_ONLY_JOBS = sorted(
+    name for name in dir(jobs)
+    if not name.startswith("_") and callable(getattr(jobs, name))
+    and getattr(getattr(jobs, name), "__module__", "") == jobs.__name__
+    and getattr(getattr(jobs, name), "__code__", None) is not None
+    and getattr(jobs, name).__code__.co_varnames[:2] == ("spark", "source_root")
+)
+
+
+@pytest.mark.parametrize("name", READ_ONLY_JOBS)
+def test_every_batch_job_stays_in_the_jvm(spark, name):
+    text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas"):
+        assert bad not in text, name
