@@ -109,3 +109,18 @@ def test_star_schema_tables_as_written(spark):
         written = spark.read.parquet(layer_path(base, "marts", name)).collect()
         assert report[name] == len(written)
         assert multiset(written) == multiset(con.execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("name", [
+    "parse_play_messages", "backfill_window_counts", "daily_event_facts", "rolling_30d_plays",
+    "daily_listeners_approx", "fact_streams", "dim_date", "land_play_events",
+])
+def test_results_do_not_depend_on_the_session_time_zone(spark, name):
+    folder = data_dir("sf0.001")
+    job, sql = CASES[name]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = job(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert multiset(rows) == multiset(duck(folder).execute(sql).fetchall())
