@@ -2,6 +2,12 @@ import math
 import os
 import sys
 import tempfile
+import time
+
+# Collected timestamps are converted with the process's local zone; pin it
+# so that comparisons with SQL results (in UTC) are like for like.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 
