@@ -86,3 +86,17 @@ def test_bucketed_marts_join_without_shuffle(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_jdbc_overwrite_and_partitioned_read(spark, tmp_path):
+    """Against an embedded Derby database, which lives inside this process."""
+    from playmart.sources.jdbc import overwrite_jdbc_table, read_jdbc_table
+
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    df = spark.range(100).selectExpr("cast(id as int) as id", "cast(id * 2 as int) as v")
+    overwrite_jdbc_table(df, url, "TRACKS", props, keep_ddl=False)
+    overwrite_jdbc_table(df.limit(10), url, "TRACKS", props, keep_ddl=True)
+    back = read_jdbc_table(spark, url, "TRACKS", props, partition_column="ID", lower_bound=0, upper_bound=10, num_partitions=3)
+    assert back.count() == 10 and back.rdd.getNumPartitions() == 3
+    assert sorted(r.V for r in back.collect()) == [2 * i for i in range(10)]
