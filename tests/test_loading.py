@@ -99,4 +99,4 @@ def test_jdbc_overwrite_and_partitioned_read(spark, tmp_path):
     overwrite_jdbc_table(df.limit(10), url, "TRACKS", props, keep_ddl=True)
     back = read_jdbc_table(spark, url, "TRACKS", props, partition_column="ID", lower_bound=0, upper_bound=10, num_partitions=3)
     assert back.count() == 10 and back.rdd.getNumPartitions() == 3
-    assert sorted(r.V for r in back.collect()) == [2 * i for i in range(10)]
+    assert sorted(r[1] for r in back.select("id", "v").collect()) == [2 * i for i in range(10)]
