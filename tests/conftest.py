@@ -31,6 +31,10 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="playmart-warehouse-"))
+        .config(
+            "spark.driver.extraJavaOptions",
+            "-Dderby.stream.error.file=" + os.path.join(tempfile.mkdtemp(prefix="playmart-derby-"), "derby.log"),
+        )
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
