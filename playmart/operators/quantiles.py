@@ -5,8 +5,9 @@ task, which Spark's exact `percentile` aggregate does in its final merge:
 
 1. Values are reduced to (value, multiplicity) with a partial aggregate, so
    a value repeated on a third of all rows is one row per task.
-2. The distinct values are cut into `buckets` ranges at approximate
-   quantile boundaries (a mergeable sketch).
+2. The distinct values are cut into ranges at approximate quantile
+   boundaries (a mergeable sketch), more ranges for more distinct values,
+   and assigned to them by binary search (MLlib's Bucketizer).
 3. Per-bucket row totals give each bucket's global rank offset.
 4. Only the buckets holding a wanted rank are sorted, each in its own task,
    to read the values at those ranks.
@@ -29,22 +30,36 @@ def approx_quantiles(col: str, probs: Sequence[float], accuracy: int = 1000) ->
     return F.percentile_approx(F.col(col), F.array(*[F.lit(float(p)) for p in probs]), accuracy)
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], buckets: int = 64) -> list:
+def exact_quantiles(
+    df: DataFrame,
+    col: str,
+    probs: Sequence[float],
+    buckets: int = 64,
+    max_per_bucket: int = 2_000_000,
+) -> list:
     """Exact quantiles by linear interpolation at position p * (n - 1).
 
     NULL inputs must be filtered by the caller. Returns one float per
-    probability, or NULLs (None) when the input is empty.
+    probability, or NULLs (None) when the input is empty. The number of
+    buckets grows with the number of distinct values so that no bucket
+    sorted in one task holds more than about `max_per_bucket` of them.
     """
-    counts = df.groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    from pyspark.ml.feature import Bucketizer
+
+    counts = df.groupBy(F.col(col).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    distinct = counts.count()
+    if distinct == 0:
+        return [None for _ in probs]
+    buckets = max(buckets, math.ceil(distinct / max_per_bucket))
     fractions = [i / buckets for i in range(1, buckets)]
     bounds_row = counts.agg(approx_quantiles("v", fractions, 10000).alias("b")).first()
     bounds = sorted(set(bounds_row["b"] or []))
-    bound_array = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
-    bucketed = counts.withColumn("k", F.size(F.filter(bound_array, lambda b: b < F.col("v"))))
+    # Bucket k holds the values in [bounds[k-1], bounds[k]); found by binary search.
+    splits = [-math.inf, *bounds, math.inf] if bounds else [-math.inf, math.inf]
+    bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="_k", handleInvalid="keep").transform(counts)
+    bucketed = bucketed.withColumn("k", F.col("_k").cast("int")).drop("_k")
     totals = {r["k"]: r["t"] for r in bucketed.groupBy("k").agg(F.sum("c").alias("t")).collect()}
     n = sum(totals.values())
-    if n == 0:
-        return [None for _ in probs]
     offsets, running = {}, 0
     for k in sorted(totals):
         offsets[k] = running

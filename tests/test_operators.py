@@ -85,3 +85,11 @@ def test_sketch_quartiles_rank_error(spark):
         lo = clean.index(q)
         hi = n - 1 - clean[::-1].index(q)
         assert lo - 0.01 * n <= p * n <= hi + 1 + 0.01 * n
+
+
+def test_exact_quantiles_with_many_buckets(spark):
+    rng = random.Random(5)
+    values = [rng.gauss(120, 30) for _ in range(4000)] + [90.0] * 700
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = exact_quantiles(df, "v", [0.01, 0.33, 0.5, 0.99], buckets=2, max_per_bucket=50)
+    assert np.allclose(got, [brute(values, p) for p in (0.01, 0.33, 0.5, 0.99)], atol=1e-9)
