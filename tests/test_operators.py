@@ -93,3 +93,39 @@ def test_exact_quantiles_with_many_buckets(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = exact_quantiles(df, "v", [0.01, 0.33, 0.5, 0.99], buckets=2, max_per_bucket=50)
     assert np.allclose(got, [brute(values, p) for p in (0.01, 0.33, 0.5, 0.99)], atol=1e-9)
+
+
+def _sort_key(row):
+    """Ascending, NULLs first, NaN above every number: the dedup order."""
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, 0))
+        elif isinstance(v, float) and v != v:
+            out.append((2, 0))
+        else:
+            out.append((1, v))
+    return out
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(
+    st.tuples(
+        st.sampled_from(["a", "b", "c", None]),
+        st.one_of(st.none(), st.sampled_from([1.5, -2.0, 0.0, float("nan")])),
+        st.one_of(st.none(), st.sampled_from(["x", "y", "Y", ""])),
+        st.one_of(st.none(), st.integers(-3, 3)),
+    ),
+    min_size=1, max_size=40,
+))
+def test_first_row_per_key_matches_brute_force(spark, rows):
+    from playmart.operators.dedup import first_row_per_key
+
+    df = spark.createDataFrame(rows, "id string, x double, s string, n int").repartition(3)
+    got = first_row_per_key(df, ["id"]).collect()
+    want = {}
+    for r in rows:
+        best = want.get(r[0])
+        if best is None or _sort_key(r[1:]) < _sort_key(best[1:]):
+            want[r[0]] = r
+    assert multiset(got) == multiset(want.values())
