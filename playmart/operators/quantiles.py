@@ -47,13 +47,17 @@ def exact_quantiles(
     from pyspark.ml.feature import Bucketizer
 
     counts = df.groupBy(F.col(col).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    distinct = counts.count()
+    fractions = [i / buckets for i in range(1, buckets)]
+    first = counts.agg(F.count(F.lit(1)).alias("d"), approx_quantiles("v", fractions, 10000).alias("b")).first()
+    distinct = first["d"]
     if distinct == 0:
         return [None for _ in probs]
-    buckets = max(buckets, math.ceil(distinct / max_per_bucket))
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds_row = counts.agg(approx_quantiles("v", fractions, 10000).alias("b")).first()
-    bounds = sorted(set(bounds_row["b"] or []))
+    if distinct > buckets * max_per_bucket:
+        # More distinct values than the default buckets hold: cut finer.
+        buckets = math.ceil(distinct / max_per_bucket)
+        fractions = [i / buckets for i in range(1, buckets)]
+        first = counts.agg(approx_quantiles("v", fractions, 10000).alias("b")).first()
+    bounds = sorted(set(first["b"] or []))
     # Bucket k holds the values in [bounds[k-1], bounds[k]); found by binary search.
     splits = [-math.inf, *bounds, math.inf] if bounds else [-math.inf, math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="_k", handleInvalid="keep").transform(counts)
