@@ -116,3 +116,15 @@ def covered(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Boolean mask of length n, true inside any of the spans."""
     depth = np.bincount(starts, minlength=n + 1) - np.bincount(ends, minlength=n + 1)
     return np.cumsum(depth[:n]) > 0
+
+
+# Separator bytes of words made of ASCII letters, digits and any non-ASCII character.
+NOT_ALPHANUMERIC = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
+
+
+def beginnings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters: int) -> np.ndarray:
+    """End of the first `letters` UTF-8 characters of each span, at most the span's own end."""
+    characters = np.flatnonzero((data & 0xC0) != 0x80)
+    after = np.searchsorted(characters, starts) + letters
+    at = np.append(characters, len(data))[np.minimum(after, len(characters))]
+    return np.minimum(at, ends)
