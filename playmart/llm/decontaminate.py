@@ -20,10 +20,9 @@ from playmart.llm.kernels import (
     NOT_ALPHANUMERIC,
     byte_symbols,
     lower_ascii,
-    sliding_min,
     span_hashes,
     text_slices,
-    window_starts,
+    winnowed,
     word_spans,
 )
 from playmart.llm.scratch import membership_filter, perhaps_in, written
@@ -38,16 +37,6 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return span_hashes(byte_symbols(data), starts, ends), words
 
 
-def winnowed(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first word, owner, fingerprint) of every window of `width` words."""
-    starts, at = window_starts(offsets, width)
-    gram = min(GRAM, width)
-    every = np.arange(max(0, len(words) - gram + 1))
-    least = sliding_min(span_hashes(words, every, every + gram), width - gram + 1)
-    # Windows of different widths have nothing in common.
-    return starts, np.repeat(np.arange(len(offsets) - 1), np.diff(at)), least[starts] ^ np.uint64(width)
-
-
 def _item_windows(items: DataFrame, window: int) -> DataFrame:
     """(item_id, width, print, window) of all items; a short item is one window."""
 
@@ -57,7 +46,7 @@ def _item_windows(items: DataFrame, window: int) -> DataFrame:
                 words, at = _word_hashes(data, offsets)
                 sizes = np.minimum(np.diff(at), window)
                 for width in np.unique(sizes[sizes > 0]).tolist():
-                    starts, owner, prints = winnowed(words, at, width)
+                    starts, owner, prints = winnowed(words, at, width, GRAM)
                     own = sizes[owner] == width
                     names = batch.column(0)[lo:hi].take(pa.array(owner[own]))
                     exact = span_hashes(words, starts[own], starts[own] + width)
@@ -89,7 +78,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> D
                 words, at = _word_hashes(data, offsets)
                 owner, first, wide, exact = [], [], [], []
                 for width in widths:
-                    starts, doc, least = winnowed(words, at, width)
+                    starts, doc, least = winnowed(words, at, width, GRAM)
                     near = np.flatnonzero(perhaps_in(prints.value, least))
                     starts, doc = starts[near], doc[near]
                     owner.append(doc)

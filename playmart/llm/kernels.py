@@ -128,3 +128,31 @@ def beginnings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters:
     after = np.searchsorted(characters, starts) + letters
     at = np.append(characters, len(data))[np.minimum(after, len(characters))]
     return np.minimum(at, ends)
+
+
+def winnowed(symbols: np.ndarray, offsets: np.ndarray, width: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, owner, fingerprint) of every window of `width` symbols inside one document.
+
+    The fingerprint is the smallest hash of the `gram`-symbol grams inside, so
+    equal windows have equal fingerprints and neighbours mostly share one.
+    """
+    starts, at = window_starts(offsets, width)
+    gram = min(gram, width)
+    every = np.arange(max(0, len(symbols) - gram + 1))
+    least = sliding_min(span_hashes(symbols, every, every + gram), width - gram + 1)
+    # Windows of different widths have nothing in common.
+    return starts, np.repeat(np.arange(len(offsets) - 1), np.diff(at)), least[starts] ^ np.uint64(width)
+
+
+def chosen_grams(symbols: np.ndarray, width: int, gram: int) -> np.ndarray:
+    """Hashes of all grams that are the smallest of some window, once per place (as winnowed() names them)."""
+    every = np.arange(max(0, len(symbols) - gram + 1))
+    hashes = span_hashes(symbols, every, every + gram)
+    span = width - gram + 1
+    least = sliding_min(hashes, span)
+    if not len(least):
+        return least
+    # A gram is some window's smallest when the largest minimum around it is its own hash.
+    edge = np.zeros(span - 1, np.uint64)
+    highest = ~sliding_min(~np.concatenate([edge, least, edge]), span)
+    return hashes[highest == hashes] ^ np.uint64(width)
