@@ -115,6 +115,13 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> D
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
 
 
+def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """docs without the rows that hold a benchmark window; all columns stay."""
+    hit = benchmark_hits(docs, items).where("n_hit > 0").select("text_hash").distinct()
+    packed = docs.select(F.xxhash64("text").alias("text_hash"), F.struct(*docs.columns).alias("row"))
+    return packed.join(hit, "text_hash", "left_anti").select("row.*")
+
+
 def contaminated_documents(spark: SparkSession, source: str) -> DataFrame:
     """Benchmark words and items found in every document."""
     hits = benchmark_hits(spark.read.parquet(f"{source}/documents.parquet"), spark.read.parquet(f"{source}/benchmark.parquet"))

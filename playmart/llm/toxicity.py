@@ -206,6 +206,11 @@ def held_out(column: str) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary")) % 3 == 1
 
 
+def acceptable_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """docs without the rows scored toxic; all columns stay."""
+    return score(docs, fit(docs, learning_labels(labels)), docs.columns).where(F.col("score") < THRESHOLD).select("row.*")
+
+
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score of every document, with a third of the ids held out from learning."""
     docs = spark.read.parquet(f"{source}/documents.parquet")
