@@ -124,7 +124,7 @@ def joined(group: np.ndarray, sizes: np.ndarray, nodes: np.ndarray, maps: list[b
             while len(x):
                 hook = np.arange(len(names))
                 np.minimum.at(hook, np.maximum(x, y), np.minimum(x, y))
-                XX
+                while (hook[hook] != hook).any():
                     hook = hook[hook]
                 root = hook[root]
                 x, y = root[node[a]], root[node[b]]
