@@ -2,6 +2,9 @@
 
     python -m playmart JOB SOURCE_FOLDER [--show N] [--out PATH] [--master URL]
     python -m playmart --list
+
+The exit status is 1 when a quality rule or a step of the job failed, so that
+a scheduler stops there.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ import argparse
 import sys
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.ml import jobs as ml_jobs
 from playmart.plans import jobs, publish
@@ -50,12 +54,17 @@ def main(argv=None) -> int:
         parser.error(f"unknown job {args.job!r} or missing source folder")
     spark = build_session(master=args.master)
     result = known[args.job](spark, args.source)
+    verdict = next((c for c in ("passed", "status") if c in result.columns), None)
+    if verdict:
+        result = result.cache()
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
     elif not args.out:
         result.write.format("noop").mode("overwrite").save()
+    if verdict and result.where(F.col(verdict).cast("string").isin("false", "failed")).limit(1).count():
+        return 1
     return 0
 
 

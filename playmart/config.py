@@ -33,7 +33,7 @@ STALENESS_LIMIT_MINUTES = 10
 
 # Version of the stream queries' state and sink layout. A checkpoint only
 # resumes the query plan that wrote it, so a changed plan gets new folders.
-STREAM_LAYOUT_VERSION = 2
+STREAM_LAYOUT_VERSION = 3
 
 # Freshness limits of the landed events, in minutes.
 FRESHNESS_WARN_MINUTES = 120

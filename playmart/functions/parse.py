@@ -20,18 +20,26 @@ def parse_count(c) -> Column:
     return F.regexp_replace(_col(c), ",", "").try_cast("bigint")
 
 
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def _plain_double(text: Column) -> Column:
+    """The cast to double also takes Java's suffixes ('12d'); those are not numbers here."""
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
 def parse_rounded_int(c, dtype: str = "int") -> Column:
     """Number read from text and rounded half to even to an integer.
 
     '2.5' -> 2, '3.5' -> 4, '2.7' -> 3, '1,000' -> 1000; '' or junk -> NULL.
     """
-    number = F.regexp_replace(_col(c), ",", "").try_cast("double")
+    number = _plain_double(F.regexp_replace(_col(c), ",", ""))
     return F.bround(number, 0).try_cast(dtype)
 
 
 def parse_double(c) -> Column:
     """Decimal number from text; '' and junk give NULL."""
-    return _col(c).try_cast("double")
+    return _plain_double(_col(c))
 
 
 _FOUR_DIGITS = r"^[0-9]{4}"
@@ -61,6 +69,7 @@ def release_day(c) -> Column:
     return F.when(full.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & (F.year(day) > 0), day)
 
 
+_DATE_AND_TIME = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{1,2}:[0-9]{2}"
 _HAS_ZONE = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 
@@ -68,10 +77,10 @@ def event_instant(c) -> Column:
     """Instant of an ISO-8601 event time, independent of the session zone.
 
     Accepts an offset ('+00:00') or 'Z'; text without a zone is read as UTC.
-    Anything unreadable ('', 'junk') gives NULL.
+    Anything else ('', 'junk', a date or a time alone) gives NULL.
     """
     text = F.trim(_col(c))
     # ISO-8601 allows hh:mm without seconds; Spark's cast needs the seconds.
     text = F.regexp_replace(text, r"^(.*[T ][0-9]{1,2}:[0-9]{2})((Z|z|[+-].*)?)$", "$1:00$2")
     with_zone = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
-    return with_zone.try_cast("timestamp")
+    return F.when(text.rlike(_DATE_AND_TIME), with_zone.try_cast("timestamp"))

@@ -33,7 +33,11 @@ def first_row_per_key(
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
     if order is None:
-        order = [F.col(c) for c in payload]
+        # The row is its own order, so each column is shuffled once.
+        if not payload:
+            return df.distinct()
+        best = df.groupBy(*keys).agg(F.min(F.struct(*payload)).alias("_best"))
+        return best.select(*[F.col(c) if c in keys else F.col("_best")[c].alias(c) for c in df.columns])
     sort_fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
     row = F.struct(*sort_fields, F.struct(*[F.col(c) for c in payload]).alias("_row"))
     best = df.groupBy(*keys).agg(F.min(row).alias("_best"))

@@ -60,8 +60,13 @@ def window_counts(events: DataFrame, duration: str = WINDOW_DURATION) -> DataFra
     a partial aggregate, so one very hot track costs one row per task and
     window before the shuffle.
     """
+    return counts_by_window(events.withColumn("w", F.window("event_ts", duration)))
+
+
+def counts_by_window(events: DataFrame) -> DataFrame:
+    """The counts of `window_counts` for events that already carry their window `w`."""
     et = F.col("event_type")
-    agg = events.groupBy(F.window("event_ts", duration).alias("w"), "track_id").agg(
+    agg = events.groupBy("w", "track_id").agg(
         F.count_if(et == PLAY).alias("play_count"),
         F.count_if(et == SKIP).alias("skip_count"),
         F.count_if(et == LIKE).alias("like_count"),

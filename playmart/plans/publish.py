@@ -40,7 +40,7 @@ def raw_catalog_load(spark: SparkSession, source_root: str) -> DataFrame:
         spark,
         {n: table_path(source_root, n) for n in BATCH_SOURCES},
         {n: layer_path(base, "raw", n) for n in BATCH_SOURCES},
-    )
+    ).drop("error")
 
 
 def capped_catalog_load(spark: SparkSession, source_root: str, n: int = 300_000) -> DataFrame:

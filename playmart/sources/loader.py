@@ -1,7 +1,7 @@
 """Loading source files into fixed-schema raw tables.
 
 Each source is read with a declared schema (CSV: all text, then typed by
-name; Parquet: the file's own schema), its header names are normalised,
+name; Parquet: the raw table's types under the file's own names), its header names are normalised,
 and it is conformed by column name to the raw table's schema, then
 overwrites that table. A rerun gives the same tables.
 """
@@ -59,12 +59,15 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def read_source(spark: SparkSession, path: str, fmt: str = "parquet", encoding: str = "UTF-8", header_names: Sequence[str] | None = None) -> DataFrame:
+def read_source(spark: SparkSession, path: str, fmt: str = "parquet", encoding: str = "UTF-8",
+                header_names: Sequence[str] | None = None, declared: StructType | None = None) -> DataFrame:
     """Read one source file with a declared schema.
 
     CSV is read as text under its own header names (given, or taken from the
     raw schema) with `ISO-8859-1` for Latin-1 files; quotes are escaped by
     doubling. Files are split across tasks (multi-line records are off).
+    Parquet columns get the types that `declared` has for their normalised
+    names; a file that cannot be read as these fails.
     """
     if fmt == "csv":
         reader = spark.read.option("header", True).option("encoding", encoding).option("escape", '"')
@@ -73,27 +76,32 @@ def read_source(spark: SparkSession, path: str, fmt: str = "parquet", encoding:
         else:
             reader = reader.option("inferSchema", False)
         return reader.csv(path)
-    return spark.read.parquet(path)
+    files = spark.read.parquet(path)
+    if declared is None:
+        return files
+    types = {f.name: f.dataType for f in declared.fields}
+    own = [StructField(f.name, types.get(normalize_header(f.name), f.dataType)) for f in files.schema.fields]
+    return spark.read.schema(StructType(own)).parquet(path)
 
 
-def load_one(spark: SparkSession, name: str, path: str, target: str, fmt: str = "parquet") -> tuple[int, str]:
+def load_one(spark: SparkSession, name: str, path: str, target: str, **options) -> tuple[int, str, str | None]:
     """Load source `name` from `path` into the raw table at `target`.
 
-    Returns (rows written, status).
+    `options` are those of `read_source`. Returns (rows written, status, error).
     """
     try:
-        df = read_source(spark, path, fmt)
+        df = read_source(spark, path, declared=RAW_SCHEMAS[name], **options)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
-            return 0, "missing"
-        return 0, "failed"
+            return 0, "missing", None
+        return 0, "failed", str(exc)
     try:
         typed = conform(normalize_columns(df), RAW_SCHEMAS[name])
         typed.write.mode("overwrite").parquet(target)
         # Counted from the written files' footers, without a second scan of the data.
-        return spark.read.parquet(target).count(), "loaded"
-    except Exception:
-        return 0, "failed"
+        return spark.read.parquet(target).count(), "loaded", None
+    except Exception as exc:
+        return 0, "failed", str(exc)
 
 
 def load_raw_tables(
@@ -102,11 +110,16 @@ def load_raw_tables(
     targets: dict[str, str],
     fmt: str = "parquet",
     sources: Sequence[str] = BATCH_SOURCES,
+    options: dict[str, dict] | None = None,
 ) -> DataFrame:
     """Load each source into its raw table; one failure does not stop the rest.
 
-    Returns `(table_name, rows, status)` with status 'loaded', 'missing' (the
-    table is left untouched) or 'failed'.
+    `options` holds what differs for a source, such as
+    `{"chart_entries": {"fmt": "csv", "encoding": "ISO-8859-1"}}`.
+
+    Returns `(table_name, rows, status, error)` with status 'loaded', 'missing'
+    (the table is left untouched) or 'failed', and the error's text.
     """
-    report = [(name, *load_one(spark, name, source_paths[name], targets[name], fmt)) for name in sources]
-    return spark.createDataFrame(report, "table_name string, rows bigint, status string")
+    report = [(name, *load_one(spark, name, source_paths[name], targets[name], **{"fmt": fmt, **(options or {}).get(name, {})}))
+              for name in sources]
+    return spark.createDataFrame(report, "table_name string, rows bigint, status string, error string")

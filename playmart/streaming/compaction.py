@@ -44,7 +44,9 @@ def compact(spark: SparkSession, changes_path: str, snapshot_root: str, keep: Re
 
     `keep` must return the rows with all their stored columns (batch_id
     included), so later reads can resolve them again with newer batches.
-    Returns the last batch covered, or None when there is nothing new.
+    Returns the last batch covered, or None when there is nothing new. Only
+    the index makes a snapshot visible, so one left by a run that ended
+    before its entry is simply written again.
     """
     changes = spark.read.parquet(changes_path)
     last = changes.agg(F.max("batch_id")).first()[0]
@@ -57,6 +59,6 @@ def compact(spark: SparkSession, changes_path: str, snapshot_root: str, keep: Re
     upto_rows = changes.filter(F.col("batch_id") <= last)
     if base is not None:
         upto_rows = base.unionByName(upto_rows.filter(F.col("batch_id") > previous).select(*base.columns))
-    keep(upto_rows).write.mode("errorifexists").parquet(f"{snapshot_root}/upto={last}")
+    keep(upto_rows).write.mode("overwrite").parquet(f"{snapshot_root}/upto={last}")
     spark.createDataFrame([(int(last),)], "upto bigint").write.mode("append").json(f"{snapshot_root}/_index")
     return int(last)

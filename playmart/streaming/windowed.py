@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.config import TRIGGER_INTERVAL, WATERMARK_DELAY, WINDOW_DURATION
 from playmart.operators.dedup import first_row_per_key
 from playmart.streaming.compaction import compact, read_resolved
-from playmart.plans.events import MESSAGE_KEY, WINDOW_COUNT_COLUMNS, parse_events, window_counts
+from playmart.plans.events import MESSAGE_KEY, WINDOW_COUNT_COLUMNS, counts_by_window, parse_events, window_counts
 
 
 def windowed_counts_stream(
@@ -29,14 +29,17 @@ def windowed_counts_stream(
     """The streaming aggregate: parse, watermark, drop stored copies, count.
 
     Copies of one message (same topic, partition and offset) carry the same
-    event time, so deduplicating within the watermark removes them with
-    bounded state. Resent messages (new offset) count again. A Kafka source
+    event time and fall in the same window. They are dropped per window, so
+    their state expires with the window, and an event counts as long as its
+    window is open, however old the event itself is. Resent messages (new offset) count again. A Kafka source
     delivers each offset once per checkpointed run, so there `drop_copies`
     can be off and the extra state saved.
     """
     events = parse_events(messages).withWatermark("event_ts", delay)
     if drop_copies:
-        events = events.dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
+        events = (events.select(F.window("event_ts", duration).alias("w"), *MESSAGE_KEY, "track_id", "event_type")
+                  .dropDuplicates(["w", *MESSAGE_KEY]))
+        return counts_by_window(events)
     return window_counts(events, duration)
 
 

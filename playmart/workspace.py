@@ -41,7 +41,9 @@ def workspace(spark: SparkSession, source_root: str) -> str:
 
     Tables built from different source folders never overwrite each other.
     """
-    tag = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
+    # A URI names the same folder from everywhere; only plain paths are made absolute.
+    source = source_root if "://" in source_root or source_root.startswith("file:") else os.path.abspath(source_root)
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     return _join(checkpoint_root(spark), "playmart", tag)
 
 

@@ -107,3 +107,24 @@ def test_header_normalisation():
     assert normalize_header("artist---id") == "artist_id"
     assert normalize_header("_track_") == "track"
     assert normalize_header("__artist__") == "artist"
+
+
+def test_only_plain_numbers_and_full_times_are_read(spark):
+    from playmart.functions.parse import parse_double
+
+    assert col(spark, ["12d", "1f", "NaN", "1e2", " 7 ", "-.5"], "string", parse_double) == [None, None, None, 100.0, 7.0, -0.5]
+    assert col(spark, ["12d", "3.0f"], "string", parse_rounded_int) == [None, None]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert col(spark, ["12:30:00", "2026-01-01", "2026-01", "T12:30"], "string", event_instant) == [None] * 4
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_uri_has_one_workspace_from_every_folder(spark, tmp_path, monkeypatch):
+    from playmart.workspace import workspace
+
+    before = workspace(spark, "hdfs://nn/data")
+    monkeypatch.chdir(tmp_path)
+    assert workspace(spark, "hdfs://nn/data") == before

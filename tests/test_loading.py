@@ -100,3 +100,19 @@ def test_jdbc_overwrite_and_partitioned_read(spark, tmp_path):
     back = read_jdbc_table(spark, url, "TRACKS", props, partition_column="ID", lower_bound=0, upper_bound=10, num_partitions=3)
     assert back.count() == 10 and back.rdd.getNumPartitions() == 3
     assert sorted(r[1] for r in back.select("id", "v").collect()) == [2 * i for i in range(10)]
+
+
+def test_each_source_has_its_own_format_and_encoding(spark, tmp_path):
+    # Made-up artist rows; one file is Latin-1 text, the other UTF-8.
+    for name, encoding in (("artist_meta", "ISO-8859-1"), ("genre_tracks", "UTF-8")):
+        (tmp_path / f"{name}.csv").write_bytes("ID,Name,track_name\n1,Björk,Jóga\n".encode(encoding))
+    spark.range(1).selectExpr("'x' AS id", "'not a number' AS popularity").write.parquet(str(tmp_path / "history_tracks"))
+    names = ["artist_meta", "genre_tracks", "history_tracks"]
+    csv = {n: {"fmt": "csv", "encoding": e} for n, e in (("artist_meta", "ISO-8859-1"), ("genre_tracks", "UTF-8"))}
+    paths = {n: str(tmp_path / (f"{n}.csv" if n in csv else n)) for n in names}
+    targets = {n: str(tmp_path / "raw" / n) for n in names}
+    report = {r.table_name: r for r in loader.load_raw_tables(spark, paths, targets, sources=names, options=csv).collect()}
+    assert [report[n].status for n in names] == ["loaded", "loaded", "failed"]
+    assert report["history_tracks"].error and report["artist_meta"].error is None
+    assert spark.read.parquet(targets["artist_meta"]).first()["name"] == "Björk"
+    assert spark.read.parquet(targets["genre_tracks"]).first().track_name == "Jóga"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.sources.messages import encode_events, message_stream
 from playmart.sources.schemas import PLAY_EVENT, PLAY_MESSAGES
-from playmart.streaming import landing, windowed
+from playmart.streaming import compaction, landing, windowed
 from playmart.streaming.monitor import source_freshness, stream_monitor
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -285,3 +285,26 @@ def test_landing_batch_failing_after_its_write_is_replayed(spark):
     assert sorted(r.event_id for r in stored.collect()) == ["a", "b", "c"]
     got = {r.event_id: r.ts for r in landing.landed_events(spark, store).collect()}
     assert set(got) == {"a", "b", "c"}
+
+
+def test_event_counts_while_its_window_is_open(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    src, sink, ckpt = (os.path.join(base, p) for p in ("src", "sink", "ckpt"))
+    os.makedirs(src)
+    # After minute 13 the watermark is at 3: minute 1 is older, but its window ends at 5.
+    # After minute 40 that window is closed. Each stored copy counts once.
+    batches = [[message(0, 13)], [message(1, 1), message(1, 1)], [message(2, 40)], [message(3, 41)], [message(4, 2)]]
+    for n, rows in enumerate(batches):
+        add_batch(spark, src, n, rows)
+    run_counts(spark, src, sink, ckpt)
+    final = {r.window_start.minute: r.play_count for r in windowed.current_window_counts(spark, sink).collect()}
+    assert final == {10: 1, 0: 1, 40: 2}
+
+
+def test_snapshot_without_index_entry_is_written_again(spark):
+    base = tempfile.mkdtemp(prefix="snapshot-")
+    rows = spark.createDataFrame([(1, 0), (2, 0)], "n int, batch_id bigint")
+    rows.write.partitionBy("batch_id").parquet(f"{base}/log")
+    rows.write.parquet(f"{base}/snapshots/upto=0")  # left by a run that ended too early
+    assert compaction.compact(spark, f"{base}/log", f"{base}/snapshots", lambda df: df) == 0
+    assert compaction.read_resolved(spark, f"{base}/log", f"{base}/snapshots", lambda df: df).count() == 2
