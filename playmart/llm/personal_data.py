@@ -34,6 +34,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]{3,}")
+_LOWER = {upper: upper + 32 for upper in range(65, 91)}
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 
@@ -80,12 +81,13 @@ def _hashes(strings: list[str]) -> np.ndarray:
 
 
 def _surroundings(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[str, str, str, int, int]]:
-    """(value, surroundings, word, start, end) of whole words near each value."""
+    """(value, surroundings, word, start, end) of whole words near each value, A-Z lower-cased."""
+    lower = text.translate(_LOWER) if spans else text
     for start, kind, end in spans:
         lo, hi = max(0, start - REACH), min(len(text), end + REACH)
         around = f"{text[lo:start]}\0{text[end:hi]}"
         for side, stop in ((lo, start), (end, hi)):
-            for m in _WORD.finditer(text, side, stop):
+            for m in _WORD.finditer(lower, side, stop):
                 cut = m.start() == lo > 0 or m.end() == hi < len(text)
                 if not cut and not any(a < m.end() and m.start() < b for a, _, b in spans):
                     yield KINDS[kind] + text[start:end], around, m[0], m.start(), m.end()
