@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
 
 import ahocorasick
@@ -26,7 +27,7 @@ from playmart.llm.kernels import text_slices
 
 WORD_END = "</w>"
 # Words remembered per Python worker; full caches start again empty.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 600_000
 # Letters shifted by this much stand for "last letter of its word" in the automaton.
 _LAST = 0x1000
 
@@ -152,24 +153,27 @@ class ChunkIds(dict):
         self._pieces: dict[str, list[int]] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        ids: list[int] = []
-        plain = chunk.isascii() and chunk.isalpha()
-        for piece, special in ((chunk.lower(), None),) if plain else self._splitter(chunk):
-            if special is not None:
-                ids.append(special)
-                continue
-            known = self._pieces.get(piece)
-            if known is None:
-                known = self._encode(piece)
-                if len(self._pieces) >= CACHED_WORDS:
-                    self._pieces.clear()
-                self._pieces[piece] = known
-            ids += known
+        if chunk.isascii() and chunk.isalpha():
+            piece = chunk.lower()
+            value = array("I", self._encode(piece)).tobytes() if piece == chunk else self[piece]
+        else:
+            ids: list[int] = []
+            for piece, special in self._splitter(chunk):
+                if special is not None:
+                    ids.append(special)
+                    continue
+                known = self._pieces.get(piece)
+                if known is None:
+                    known = self._encode(piece)
+                    if len(self._pieces) >= CACHED_WORDS:
+                        self._pieces.clear()
+                    self._pieces[piece] = known
+                ids += known
+            value = array("I", ids).tobytes()
         if len(self) >= CACHED_WORDS:
             self.clear()
-        if len(chunk) > 200:
-            return np.array(ids, "<u4").tobytes()
-        value = self[chunk] = np.array(ids, "<u4").tobytes()
+        if len(chunk) <= 200:
+            self[chunk] = value
         return value
 
     def text(self, text: str) -> bytes:

@@ -119,6 +119,14 @@ def unpack(bits: bytes, starts: np.ndarray, n: int, table: np.ndarray) -> np.nda
     return out.T.reshape(-1)[:n]
 
 
+def _added(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Sum of two arrays of counts, the shorter one filled up."""
+    short, long = sorted((one, other), key=len)
+    total = long.copy()
+    total[: len(short)] += short
+    return total
+
+
 _encoders: dict[str, ChunkIds] = {}
 
 
@@ -148,32 +156,36 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         part, first, ids_of = TaskContext.get().partitionId(), 0, _library_encoder(spec.value)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
+            seen = np.zeros(0, np.int64)
             for lo, hi, _, _ in text_slices(batch.column(1), 1 << 20):
                 ids = [ids_of.text(t or "") + end for t in batch.column(1)[lo:hi].to_pylist()]
                 sizes = np.array([len(i) // 4 for i in ids])
                 firsts = first + np.cumsum(sizes) - sizes
                 first += int(sizes.sum())
+                seen = _added(seen, np.bincount(np.frombuffer(b"".join(ids), "<u4")))
+                # The last row of a batch carries the counts of its ids.
+                counts = [None] * (hi - lo)
+                if hi == batch.num_rows:
+                    counts[-1] = seen.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(hi - lo, part), pa.int32()), pa.array(firsts, pa.int64()), batch.column(0)[lo:hi],
-                     pa.array(ids, pa.binary())], ["part", "first", "doc_id", "ids"])
+                     pa.array(ids, pa.binary()), pa.array(counts, pa.binary())], ["part", "first", "doc_id", "ids", "counts"])
 
     ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
                .withColumn("tie", F.xxhash64("text")).repartitionByRange("doc_id", "tie")
                .sortWithinPartitions("doc_id", "tie").select("doc_id", "text"))
-    encoded = written(ordered.mapInArrow(encode, "part int, first long, doc_id long, ids binary"), "token-ids")
+    encoded = written(ordered.mapInArrow(encode, "part int, first long, doc_id long, ids binary, counts binary"), "token-ids")
 
     def count(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                own = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-                own[: len(total)] += total
-                total = own
+            for counts in batch.column(0).to_pylist():
+                total = _added(total, np.frombuffer(counts, np.int64))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
 
     # One row per id of the vocabulary and one per partition: small whatever the corpus.
-    counted = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    counted = encoded.select("counts").where("counts is not null").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(1 + max([end_id, *(r.id for r in counted)]), np.int64)
     counts[[r.id for r in counted]] = [r.n for r in counted]
     parts = sorted(encoded.groupBy("part").agg(F.sum(F.octet_length("ids") / 4).cast("long").alias("n")).collect())
@@ -204,7 +216,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         if rows:
             yield _block_batch([block(rows)])
 
-    encoded.mapInArrow(blocks, _BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
+    encoded.drop("counts").mapInArrow(blocks, _BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
 def _block_batch(rows: list[tuple]) -> pa.RecordBatch:
