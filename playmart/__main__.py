@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.ml import jobs as ml_jobs
-from playmart.plans import jobs, publish
+from playmart.plans import jobs, publish, report_jobs
 from playmart.quality import gates
 from playmart.session import build_session
 from playmart.streaming import jobs as stream_jobs
@@ -25,7 +25,7 @@ from playmart.streaming import jobs as stream_jobs
 def registry() -> dict:
     """Every runnable job by name."""
     out = {}
-    for module in (jobs, publish, gates, stream_jobs, ml_jobs):
+    for module in (jobs, publish, report_jobs, gates, stream_jobs, ml_jobs):
         for name in dir(module):
             fn = getattr(module, name)
             if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != module.__name__:

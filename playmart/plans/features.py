@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def feature_store(tracks: DataFrame, facts: DataFrame) -> DataFrame:
     """One feature row per track of the dimension.
 
     Genre, audio features and duration are copied (NULL and NaN kept);
-    `rolling_30d_plays` is the track's all-time fact play total (0 without
+    `rolling_30d_plays` is the track's play total over `facts` (0 without
     rows); `popularity_label` is 1 when popularity is at least 70.
     """
     totals = play_totals(facts, "_plays")
@@ -50,6 +52,15 @@ def feature_store(tracks: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def event_feature_store(tracks: DataFrame, daily: DataFrame, as_of: _dt.date | None = None, days: int = 30) -> DataFrame:
+    """`feature_store` with plays from play events: each track's sum over the
+    dates from `as_of` minus `days` to `as_of`, by default the latest date."""
+    if as_of is None:
+        as_of = daily.agg(F.max("date_id")).first()[0]
+    last = F.lit(as_of).cast("date")
+    return feature_store(tracks, daily.filter(F.col("date_id").between(F.date_sub(last, days), last)))
+
+
 def complete_rows(features: DataFrame, columns=MODEL_FEATURES) -> DataFrame:
     """Rows with no NULL or NaN in any of `columns`."""
     return features.filter(is_complete(*columns))
