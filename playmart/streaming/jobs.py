@@ -63,19 +63,25 @@ def land_play_events(spark: SparkSession, source_root: str) -> DataFrame:
     return landing.landed_events(spark, store, snapshots)
 
 
+def _landed_so_far(spark: SparkSession, source_root: str) -> DataFrame:
+    """The landed events after catching up with the messages; compacts nothing."""
+    store = run_landing(spark, source_root)
+    return landing.landed_events(spark, store, store + "_snapshots")
+
+
 def stream_monitor(spark: SparkSession, source_root: str) -> DataFrame:
     """Landed event count and staleness now."""
-    return monitor.stream_monitor(land_play_events(spark, source_root))
+    return monitor.stream_monitor(_landed_so_far(spark, source_root))
 
 
 def source_freshness(spark: SparkSession, source_root: str) -> DataFrame:
     """Freshness status of the landed events now."""
-    return monitor.source_freshness(land_play_events(spark, source_root))
+    return monitor.source_freshness(_landed_so_far(spark, source_root))
 
 
 def encode_play_events(spark: SparkSession, source_root: str) -> DataFrame:
     """Landed events re-encoded as topic messages, also written to a folder."""
-    encoded = encode_events(land_play_events(spark, source_root))
+    encoded = encode_events(_landed_so_far(spark, source_root))
     path = layer_path(workspace(spark, source_root), "outbox", "play_events")
     write_messages(encoded, path, mode="overwrite")  # the job's own outbox, replaced per run
     return spark.read.schema("event_id string, msg_key string, value string").json(path)

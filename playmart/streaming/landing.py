@@ -28,54 +28,35 @@ def merge_retries(parsed: DataFrame, columns=LANDED_COLUMNS) -> DataFrame:
     return best.select("event_id", *payload)
 
 
-def _existing(spark, path: str, base: str | None = None):
+def _exists(spark, path: str) -> bool:
     try:
-        reader = spark.read.option("basePath", base) if base else spark.read
-        return reader.parquet(path)
+        spark.read.parquet(path)
+        return True
     except Exception as exc:  # a store with no batch yet has no files
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
+            return False
         raise
 
 
-def landing_writer(path: str):
-    """foreachBatch function merging a micro-batch into the event store.
+def landing_writer(path: str, tasks_per_date: int = 4):
+    """foreachBatch function adding a micro-batch to the event store.
 
     The store is Parquet partitioned by `event_date` then `batch_id`. A batch
-    keeps per event_id its smallest (partition, offset) message and drops
-    those an earlier batch already stored with a smaller-or-equal position.
-    That check lists and reads only the folders of the event dates the batch
-    touches (one glob path) and only three columns of them. The batch then
-    overwrites its own partitions, so a replayed batch writes the same rows
-    again instead of adding them. `landed_events` resolves the rare retry
-    that reaches a later batch with a smaller position.
+    keeps per event_id its smallest (partition, offset) message and overwrites
+    its own partitions, so a replayed batch writes the same rows again instead
+    of adding them. It reads nothing that landed before: a retry that reaches
+    a later batch is stored there too, and `landed_events` resolves it. Each
+    date is spread over `tasks_per_date` tasks with a file each; Spark merges
+    those that are small.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        candidates = first_row_per_key(
-            batch.filter(F.col("event_id").isNotNull()).select(
-                "event_id", "kafka_partition", "kafka_offset", *[c for c in LANDED_COLUMNS if c != "event_id"]
-            ),
-            ["event_id"],
-            order=[F.col("kafka_partition"), F.col("kafka_offset")],
-        ).withColumn("event_date", utc_date("event_ts"))
-        # The dates of one micro-batch: bounded by the time it spans.
-        dates = sorted(str(r[0]) for r in candidates.select("event_date").distinct().collect())
-        earlier = _existing(spark, f"{path}/event_date={{{','.join(dates)}}}", base=path) if dates else None
-        if earlier is not None:
-            earlier = earlier.filter(F.col("batch_id") < batch_id).select(
-                F.col("event_id").alias("_id"), F.col("kafka_partition").alias("_p"), F.col("kafka_offset").alias("_o")
-            )
-            seen = (F.col("event_id") == F.col("_id")) & (
-                F.struct(F.col("_p"), F.col("_o")) <= F.struct(F.col("kafka_partition"), F.col("kafka_offset"))
-            )
-            candidates = candidates.join(earlier, seen, "left_anti")
-        # One task per event date: each (date, batch) folder gets one file
-        # rather than one per shuffle partition.
+        columns = ["event_id", "kafka_partition", "kafka_offset", *[c for c in LANDED_COLUMNS if c != "event_id"]]
+        share = F.pmod(F.xxhash64("event_id"), F.lit(tasks_per_date))
         (
-            candidates.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .repartition("event_date")
+            smallest_positions(batch.filter(F.col("event_id").isNotNull()).select(*columns))
+            .withColumns({"event_date": utc_date("event_ts"), "batch_id": F.lit(batch_id).cast("bigint")})
+            .repartition("event_date", share)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date", "batch_id")
@@ -113,7 +94,7 @@ def landed_events(spark, store_path: str, snapshot_root: str | None = None) -> D
     With `snapshot_root`, only batches after the latest snapshot are merged
     with it (see `playmart.streaming.compaction`).
     """
-    if _existing(spark, store_path) is None:
+    if not _exists(spark, store_path):
         from playmart.sources.schemas import PLAY_EVENT
 
         return spark.createDataFrame([], PLAY_EVENT).withColumn("event_ts", F.lit(None).cast("timestamp"))

@@ -111,8 +111,10 @@ def test_landing_merges_retries_and_survives_replay(spark):
     run()
     got = landing.landed_events(spark, store)
     assert sorted(r.event_id for r in got.collect()) == ["e1", "e2", "e3"]
+    # Each batch stores an event once; the retry of e1 in the second one gives way to the first message.
     stored = spark.read.parquet(store)
-    assert stored.filter(F.col("event_id") == "e1").count() == 1  # the retry was not stored again
+    assert sorted((r.event_id, r.kafka_offset) for r in stored.collect()) == [("e1", 0), ("e1", 5), ("e2", 1), ("e3", 6)]
+    assert landing.smallest_positions(stored).filter("event_id = 'e1'").first().kafka_offset == 0
     monitor = stream_monitor(got, as_of=dt.datetime(2026, 1, 1, 0, 12)).first()
     assert (monitor.total_events, monitor.recent_events, monitor.is_stale) == (3, 2, False)
     fresh = source_freshness(got, as_of=dt.datetime(2026, 1, 1, 3, 3)).first()
@@ -282,9 +284,9 @@ def test_landing_batch_failing_after_its_write_is_replayed(spark):
     assert failed == [1]
     run().awaitTermination()
     stored = spark.read.parquet(store)
-    assert sorted(r.event_id for r in stored.collect()) == ["a", "b", "c"]
-    got = {r.event_id: r.ts for r in landing.landed_events(spark, store).collect()}
-    assert set(got) == {"a", "b", "c"}
+    # The second batch was written twice and is there once.
+    assert sorted((r.event_id, r.kafka_offset) for r in stored.collect()) == [("a", 0), ("a", 3), ("b", 1), ("c", 2)]
+    assert sorted(r.event_id for r in landing.landed_events(spark, store).collect()) == ["a", "b", "c"]
 
 
 def test_event_counts_while_its_window_is_open(spark):
@@ -308,3 +310,19 @@ def test_snapshot_without_index_entry_is_written_again(spark):
     rows.write.parquet(f"{base}/snapshots/upto=0")  # left by a run that ended too early
     assert compaction.compact(spark, f"{base}/log", f"{base}/snapshots", lambda df: df) == 0
     assert compaction.read_resolved(spark, f"{base}/log", f"{base}/snapshots", lambda df: df).count() == 2
+
+
+def test_a_date_is_written_by_several_tasks(spark):
+    base = tempfile.mkdtemp(prefix="landtasks-")
+    src, store, ckpt = (os.path.join(base, p) for p in ("src", "store", "ckpt"))
+    os.makedirs(src)
+    add_batch(spark, src, 0, [message(i, i % 60) for i in range(200)])
+    stream = spark.readStream.schema(PLAY_MESSAGES).option("recursiveFileLookup", "true").parquet(src)
+    # So few rows would be merged into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        landing.start_landing(stream, store, ckpt, available_now=True).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = [f for _, _, names in os.walk(store) for f in names if f.endswith(".parquet")]
+    assert 1 < len(files) <= 4 and landing.landed_events(spark, store).count() == 200
