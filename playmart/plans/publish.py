@@ -79,9 +79,9 @@ TRACK_BUCKETED = ("dim_track", "fact_streams")
 def build_marts(spark: SparkSession, enriched: DataFrame, src: Sources, base: str, buckets: int = 64) -> list[tuple[str, str, int]]:
     """Publish the staging views and write the marts; returns (layer, table, rows).
 
-    The enriched table is read once from storage and both the dimension and
-    the fact reuse the one chart match built from it. `dim_track` and
-    `fact_streams` are catalog tables bucketed by track_id.
+    The dimension and the fact are separate writes, each with its own chart
+    match. `dim_track` and `fact_streams` are catalog tables bucketed by
+    track_id.
     """
     staged_chart = staging.staged_chart_entries(src.chart_entries)
     staged_genre = staging.staged_genre_tracks(src.genre_tracks)

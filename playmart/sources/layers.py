@@ -37,6 +37,8 @@ def materialize(
         raise ValueError(f"unknown kind {kind!r}")
     location = f" LOCATION '{database_location}'" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`{location}")
+    if bucket_by:
+        df = df.repartition(buckets, bucket_by)  # one task, and so one file, per bucket
     writer = df.write.mode("overwrite").format("parquet")
     if bucket_by:
         writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
