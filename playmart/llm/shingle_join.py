@@ -30,6 +30,9 @@ SHINGLE = 5
 # Linked when SIMILARITY[1] * intersection >= SIMILARITY[0] * union.
 SIMILARITY = 75, 100
 SKETCH = 24
+# Larger groups are cut into blocks: by documents for tiles, by shingles (64 MB of hashes) for families.
+TILE_DOCUMENTS = 1 << 14
+FAMILY_SHINGLES = 1 << 23
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,12 +165,29 @@ def _join_rows(exact: bool):
     return join
 
 
-def duplicate_classes(docs: DataFrame) -> DataFrame:
+def in_blocks(rows: DataFrame, group: str, weights: DataFrame, most: int) -> DataFrame:
+    """rows, with every group heavier than `most` cut into blocks of about that weight.
+
+    `weights` holds (group, weight). Each pair of blocks becomes a group of its
+    own, so any two rows of a group still meet, in some task. A row is copied
+    once per block of its group; rows of other groups stay single.
+    """
+    heavy = written(weights.where(F.col("weight") > most)
+                    .select(group, F.ceil(F.col("weight") / most).cast("int").alias("blocks")), "heavy-groups")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    every = F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)).alias("other")
+    pair = F.xxhash64(group, F.least(own, "other"), F.greatest(own, "other"))
+    return (rows.join(heavy, group, "left").select("*", every)
+            .withColumn(group, F.when(F.col("blocks").isNull(), F.col(group)).otherwise(pair)).select(rows.columns))
+
+
+def duplicate_classes(docs: DataFrame, tile_documents: int = TILE_DOCUMENTS, family_shingles: int = FAMILY_SHINGLES) -> DataFrame:
     """(doc_key, doc_id, n_shingles, class): one row per row of docs.
 
     `doc_key` is a hash of id and text, `class` the key that all documents
     reachable by links share. Documents with equal sets are linked; those
-    without words have a class of their own.
+    without words have a class of their own. No task holds more than two
+    blocks of a tile or family, whatever its size; the limits change no result.
     """
     docs = keyed(docs)
 
@@ -194,8 +214,9 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     shown = described.join(alike.select(F.col("node").alias("doc_key")), "doc_key", "left_semi").dropDuplicates(["doc_key"])
     shown = written(shown.select(F.col("doc_key").alias("node"), "n_shingles", "sketch", "bits"), "distinct-sets")
 
-    keys = shown.select(F.explode("sketch").alias("key")).groupBy("key").count().where("count > 1")
-    shared = membership_filter(keys, "key")
+    keys = written(shown.select(F.explode("sketch").alias("tile")).groupBy("tile").agg(F.count("*").alias("weight"))
+                   .where("weight > 1"), "shared-hashes")
+    shared = membership_filter(keys, "tile")
 
     def spread(batches):
         for batch in batches:
@@ -208,7 +229,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
                 [pa.array(flat[keep]), batch.column(1).take(at), batch.column(0).take(at), batch.column(3).take(at)],
                 ["tile", "n_shingles", "node", "bits"])
 
-    tiles = (shown.mapInArrow(spread, "tile long, n_shingles long, node long, bits binary")
+    tiles = shown.mapInArrow(spread, "tile long, n_shingles long, node long, bits binary")
+    tiles = (in_blocks(tiles, "tile", keys, tile_documents)
              .repartition("tile").sortWithinPartitions("tile", "n_shingles", "node"))
     families = written(components(tiles.mapInArrow(_join_rows(exact=False), "a long, b long")), "families")
     wanted = membership_filter(families, "node")
@@ -225,7 +247,9 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
                     ["node", "n_shingles", "bits", "shingles"])
 
     sets = docs.select("doc_key", "text").mapInArrow(gather, "node long, n_shingles long, bits binary, shingles binary")
-    exact = (sets.join(families, "node").select("root", "n_shingles", "node", "bits", "shingles")
+    weights = shown.join(families, "node").groupBy("root").agg(F.sum("n_shingles").alias("weight"))
+    exact = sets.join(families, "node").select("root", "n_shingles", "node", "bits", "shingles")
+    exact = (in_blocks(exact, "root", weights, family_shingles)
              .repartition("root").sortWithinPartitions("root", "n_shingles", "node"))
     classes = components(exact.mapInArrow(_join_rows(exact=True), "a long, b long"))
     node = F.coalesce("root", "node", "doc_key")
