@@ -130,16 +130,18 @@ def beginnings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters:
     return np.minimum(at, ends)
 
 
-def winnowed(symbols: np.ndarray, offsets: np.ndarray, width: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def winnowed(symbols: np.ndarray, offsets: np.ndarray, width: int, gram: int, largest: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(start, owner, fingerprint) of every window of `width` symbols inside one document.
 
-    The fingerprint is the smallest hash of the `gram`-symbol grams inside, so
-    equal windows have equal fingerprints and neighbours mostly share one.
+    The fingerprint is the smallest (or largest) hash of the `gram`-symbol
+    grams inside, so equal windows have equal fingerprints and neighbours
+    mostly share one.
     """
     starts, at = window_starts(offsets, width)
     gram = min(gram, width)
     every = np.arange(max(0, len(symbols) - gram + 1))
-    least = sliding_min(span_hashes(symbols, every, every + gram), width - gram + 1)
+    hashes = span_hashes(symbols, every, every + gram)
+    least = sliding_min(~hashes if largest else hashes, width - gram + 1)
     # Windows of different widths have nothing in common.
     return starts, np.repeat(np.arange(len(offsets) - 1), np.diff(at)), least[starts] ^ np.uint64(width)
 

@@ -4,7 +4,8 @@ Two equal windows have equal fingerprints (the smallest gram hash inside). A
 first pass counts the fingerprints' places; only windows whose fingerprint
 has several can be repeated. A second pass sends those, grouped by
 fingerprint, to where their Rabin-Karp hashes are compared. Repeated windows
-that overlap come back as one span.
+that overlap come back as one span. A very frequent fingerprint, such as that
+of a common phrase, is told apart further by the largest gram hash inside.
 """
 
 from __future__ import annotations
@@ -16,9 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.kernels import chosen_grams, span_hashes, text_slices, window_starts, winnowed
+from playmart.llm.kernels import chosen_grams, mix, span_hashes, text_slices, window_starts, winnowed
 from playmart.llm.scratch import membership_filter, perhaps_in, written
 
+# Fingerprints with more places than this are refined.
+FREQUENT = 1 << 13
+
 # (bytes, offsets) of some texts to (symbols, offsets): what windows are made of.
 Symbols = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -30,7 +34,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, symbols: Symbols, width: int, gram: int, earlier_only: bool,
-                   text_rows: bool = False) -> DataFrame:
+                   text_rows: bool = False, frequent: int = FREQUENT) -> DataFrame:
     """(doc_key, spans): ranges of symbols covered by repeated windows, for documents that have any.
 
     With earlier_only, a window counts as repeated when it also starts in a
@@ -46,9 +50,10 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, width: int, gram: int, ear
                 prints, places = np.unique(chosen_grams(symbols(data, offsets)[0], width, gram), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(places)], ["print", "places"])
 
-    places = (docs.select("text").mapInArrow(choose, "print long, places long").groupBy("print")
-              .agg(F.sum("places").alias("places")).where("places > 1"))
+    places = written(docs.select("text").mapInArrow(choose, "print long, places long").groupBy("print")
+                     .agg(F.sum("places").alias("places")).where("places > 1"), "fingerprints")
     several = membership_filter(places, "print")
+    common = membership_filter(places.where(F.col("places") > frequent), "print", bits=24)
 
     def send(batches):
         for batch in batches:
@@ -58,6 +63,9 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, width: int, gram: int, ear
                 near = np.flatnonzero(perhaps_in(several.value, prints))
                 if not len(near):
                     continue
+                often = near[perhaps_in(common.value, prints[near])]
+                if len(often):
+                    prints[often] = mix(prints[often] + winnowed(units, at, width, gram, largest=True)[2][often])
                 starts, owner, prints = starts[near], owner[near], prints[near]
                 new = np.ones(len(near), bool)
                 new[1:] = (np.diff(near) > 1) | (owner[1:] != owner[:-1]) | (prints[1:] != prints[:-1])

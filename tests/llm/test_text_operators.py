@@ -16,6 +16,7 @@ from playmart.llm import (
     byte_repeats,
     decontaminate,
     personal_data,
+    repeats,
     shingle_join,
     token_files,
     word_repeats,
@@ -59,7 +60,8 @@ def same(df, expected):
     assert collections.Counter(map(tuple, df.collect())) == collections.Counter(expected)
 
 
-def test_near_duplicates(docs, nothing):
+@pytest.mark.parametrize("limits", [{}, {"tile_documents": 2, "family_shingles": 50}])
+def test_near_duplicates(docs, nothing, limits):
     rows = made_up_documents()
     sets = []
     for _, text in rows:
@@ -71,7 +73,7 @@ def test_near_duplicates(docs, nothing):
             for j, other in enumerate(sets):
                 if one and 100 * len(one & other) >= 75 * len(one | other):
                     root[i] = root[j] = min(root[i], root[j])
-    got = shingle_join.duplicate_classes(docs).collect()
+    got = shingle_join.duplicate_classes(docs, **limits).collect()
     assert len(got) == len(rows)
     want = collections.Counter()
     for r in set(root):
@@ -107,6 +109,18 @@ def test_repeated_words(docs, nothing):
     assert word_repeats.remove_repeated_words(nothing).count() == 0
 
 
+@pytest.mark.parametrize("operator, units, window, gram, earlier", [
+    (word_repeats, "_words", 50, 10, True), (byte_repeats, "_bytes", 70, 20, False)])
+def test_refined_fingerprints_find_the_same_passages(docs, operator, units, window, gram, earlier):
+    keyed = repeats.keyed(docs)
+
+    def passages(frequent):
+        spans = repeats.repeated_spans(keyed, getattr(operator, units), window, gram, earlier, not earlier, frequent=frequent)
+        return {r.doc_key: {at for s in r.spans for at in range(s["first"], s["last"])} for r in spans.collect()}
+
+    assert passages(1) == passages(10**9) != {}
+
+
 @pytest.mark.parametrize("window", [400, 70])
 def test_repeated_bytes(docs, nothing, window):
     rows = [(i, (t or "").encode()) for i, t in made_up_documents()]
