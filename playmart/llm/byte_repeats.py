@@ -48,7 +48,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 [batch.column(0), *(pa.array(x, pa.int64()) for x in (sizes, removed, stretches)), pa.array(kept, pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.join(spans, "doc_key", "left").select("doc_id", "text", "spans").mapInArrow(
+    # The spans grow with the documents, so they are never broadcast.
+    return docs.join(spans.hint("merge"), "doc_key", "left").select("doc_id", "text", "spans").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

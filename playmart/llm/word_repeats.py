@@ -47,7 +47,8 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
                 ["doc_id", "n_words", "n_removed", "kept"])
 
-    return docs.join(spans, "doc_key", "left").select("doc_id", "text", "spans").mapInArrow(
+    # The spans grow with the documents, so they are never broadcast.
+    return docs.join(spans.hint("merge"), "doc_key", "left").select("doc_id", "text", "spans").mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept string")
 
 
