@@ -46,18 +46,22 @@ def tempo_histogram(tracks: DataFrame, width: float = 10.0) -> DataFrame:
     )
 
 
-def _box(tracks: DataFrame, quartiles: list) -> DataFrame:
-    stats = _valid_tempo(tracks).agg(
-        F.min("tempo").alias("min_tempo"), F.max("tempo").alias("max_tempo"), F.count(F.lit(1)).alias("n")
-    )
-    q1, median, q3 = (F.lit(q).cast("double") for q in quartiles)
-    return stats.select(q1.alias("q1"), median.alias("median"), q3.alias("q3"), "min_tempo", "max_tempo", "n")
-
-
 def tempo_quartiles(tracks: DataFrame) -> DataFrame:
-    """Exact tempo quartiles (linear interpolation at p*(n-1)), min, max, n."""
-    qs = exact_quantiles(_valid_tempo(tracks), "tempo", QUARTILES)
-    return _box(tracks, qs)
+    """Exact tempo quartiles (linear interpolation at p*(n-1)), min, max, n.
+
+    The one column needed is kept while the ranks are searched, so the tracks
+    are computed once.
+    """
+    tempos = _valid_tempo(tracks).persist()
+    try:
+        low, q1, median, q3, high = exact_quantiles(tempos, "tempo", [0.0, *QUARTILES, 1.0])
+        n = tempos.count()
+    finally:
+        tempos.unpersist()
+    return tracks.sparkSession.createDataFrame(
+        [(q1, median, q3, low, high, n)],
+        "q1 double, median double, q3 double, min_tempo double, max_tempo double, n bigint",
+    )
 
 
 def tempo_quartiles_approx(tracks: DataFrame, accuracy: int = 1000) -> DataFrame:
