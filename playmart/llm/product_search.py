@@ -108,6 +108,8 @@ def _search(sent, k: int):
         for batch in batches:
             for at in range(0, batch.num_rows, BUCKET_ROWS):
                 bucket = batch.slice(at, BUCKET_ROWS)
+                # A task may read several files one after the other, so lengths can rise inside a bucket.
+                bucket = bucket.take(pa.array(np.argsort(-bucket.column(3).to_numpy(), kind="stable")))
                 matrix = _matrix(bucket.column(2), asked.shape[1])
                 row_no, ids, lengths = (bucket.column(i).to_numpy() for i in (0, 1, 3))
                 units = np.ascontiguousarray((matrix / np.where(lengths, lengths, 1)[:, None]).T)

@@ -2,8 +2,10 @@
 
 import collections
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from playmart.llm import product_search, sharding, toxicity
@@ -31,6 +33,21 @@ def test_top_products(spark):
     assert product_search.top_products(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_top_products_over_many_small_files_read_by_one_task():
+    rng = np.random.default_rng(3)
+    query = rng.integers(1, 9, 8).astype(float)
+    # Short and long vectors in turn, each run sorted like a file of its own.
+    runs = [np.outer(np.sort(rng.uniform(low, low + 1, 40))[::-1], query) + rng.normal(size=(40, 8)) for low in (3, 1, 9, 2, 12)]
+    rows = np.floor(np.concatenate([r[np.argsort(-np.linalg.norm(r, axis=1))] for r in runs]))
+    table = pa.RecordBatch.from_arrays(
+        [pa.array(np.arange(200)), pa.array(np.arange(200)), pa.array(rows.tolist()), pa.array(np.linalg.norm(rows, axis=1))],
+        ["row_no", "vec_id", "whole", "length"])
+    sent = SimpleNamespace(value=(np.array([-1]), np.array([-1]), query[None]))
+    [got] = product_search._search(sent, 5)(iter([table.slice(0, 20), table.slice(20)]))
+    want = np.lexsort((np.arange(200), -(rows @ query)))[:5]
+    assert got.column(2).to_pylist() == want.tolist()
+
+
 def test_pruning_keeps_every_row_that_can_reach_the_score():
     rng = np.random.default_rng(2)
     for spread in (0.05, 0.3, 1.0):
