@@ -1,64 +1,44 @@
-"""Documents into even shards, linked documents together: balanced label propagation.
+"""Documents into even shards, equal texts together.
 
-Documents with equal texts are linked. Every document starts on a shard by
-its id. In each round a group of linked documents looks for the shard that
-most of it lives on, and members elsewhere ask to move there; quotas let only
-as many in as keep the shards even. A last step levels the counts exactly,
-moving documents without links first.
+Groups of equal texts are packed by size, the largest first, each into the
+fullest shard that still has room for all of it; documents without copies come
+last and fill the gaps. Groups of one size are interchangeable, so the plan
+needs the number of documents per group size only. A group is split when it is
+larger than a shard, or when no shard has room for it any more.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.scratch import written
 
 SHARDS = 24
-ROUNDS = 6
-
-
-def _moves(wanted: list, counts: np.ndarray, quota: float) -> dict[tuple[int, int], float]:
-    """Share of each (from, to) wish that quotas let through."""
-    shards = len(counts)
-    wish = np.zeros((shards, shards))
-    for r in wanted:
-        wish[r.shard, r.target] = r.n
-    granted = np.zeros_like(wish)
-    # Swaps change no size; the rest must find room.
-    granted += np.minimum(wish, wish.T)
-    left = wish - granted
-    room = np.maximum(quota - counts, 0)
-    granted += left * np.minimum(1, room / np.maximum(left.sum(axis=0), 1))
-    return {(i, j): granted[i, j] / wish[i, j] for i, j in zip(*np.nonzero(wish))}
-
-
-def propagate(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
-    """Adds `shard` to (doc_id, link, ...): documents of one link drawn together, sizes near even."""
-    state = written(docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "row_no"), F.lit(shards)).cast("int")), "shards-0")
-    quota = state.count() / shards * 1.02
-    spread = Window.partitionBy("link")
-    largest = spread.orderBy(F.desc("n"), F.xxhash64("link", "shard"))
-    for step in range(1, rounds + 1):
-        # At most one row per link and shard, whatever the size of the group.
-        homes = (state.groupBy("link", "shard").agg(F.count("*").alias("n"))
-                 .withColumn("place", F.row_number().over(largest)).withColumn("homes", F.count("*").over(spread))
-                 .where("place = 1 and homes > 1").select("link", F.col("shard").alias("target")))
-        asked = state.join(homes, "link", "left")
-        wanted = asked.where("target != shard").groupBy("shard", "target").count().withColumnRenamed("count", "n").collect()
-        if not wanted:
-            break
-        sizes = np.zeros(shards)
-        for r in state.groupBy("shard").count().collect():
-            sizes[r["shard"]] = r["count"]
-        grants = state.sparkSession.createDataFrame(
-            [(int(i), int(j), float(p)) for (i, j), p in _moves(wanted, sizes, quota).items()], "shard int, target int, share double")
-        draw = F.pmod(F.xxhash64("row_no", F.lit(step)), F.lit(1 << 20)) / float(1 << 20)
-        state = written(asked.join(F.broadcast(grants), ["shard", "target"], "left")
-                        .withColumn("shard", F.when(draw < F.col("share"), F.col("target")).otherwise(F.col("shard")))
-                        .select(state.columns), f"shards-{step}")
-    return state
+
+
+def pack(sizes: dict[int, int], quotas: list[int]) -> list[tuple[int, int, int, int, int]]:
+    """(members, low, high, shard, slot_shift): where the documents low to high - 1 of each group size go.
+
+    `sizes` holds the number of documents in groups of so many members, which
+    lie group after group; the quotas add up to all documents.
+    """
+    free, plan = list(quotas), []
+    for members in sorted(sizes, reverse=True):
+        at, end = 0, sizes[members]
+        while at < end:
+            rest = members - at % members
+            fitting = [s for s, room in enumerate(free) if room >= rest]
+            if fitting:
+                shard = min(fitting, key=free.__getitem__)
+                n = rest if rest < members else min(end - at, free[shard] // members * members)
+            else:
+                shard = max(range(len(free)), key=free.__getitem__)
+                n = free[shard]
+            plan.append((members, at, at + n, shard, quotas[shard] - free[shard] - at))
+            free[shard] -= n
+            at += n
+    return plan
 
 
 def place_in_order(df: DataFrame, group: str, *order: str) -> tuple[DataFrame, dict[int, int]]:
@@ -77,18 +57,18 @@ def place_in_order(df: DataFrame, group: str, *order: str) -> tuple[DataFrame, d
     for r in heads:
         before.append((r["part"], r[group], sizes.get(r[group], 0) - r["first"]))
         sizes[r[group]] = sizes.get(r[group], 0) + r["n"]
-    shift = df.sparkSession.createDataFrame(before, f"part long, {group} int, shift long")
+    shift = df.sparkSession.createDataFrame(before, f"part long, {group} long, shift long")
     return (numbered.withColumn("part", part).join(F.broadcast(shift), ["part", group])
             .withColumn("place", F.col("at") + F.col("shift")).drop("part", "at", "shift")), sizes
 
 
-def even_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def even_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot): every row of docs on a shard, counts at most one apart.
 
     `size` is the text's UTF-8 bytes plus 8 for the id; NULL texts count as
     empty. Slots number a shard's documents from 0 without gaps. Documents
-    with equal texts share a shard as far as the even counts allow. Columns
-    other than doc_id and text are left out.
+    with equal texts share a shard unless no shard has room for all of them.
+    Columns other than doc_id and text are left out.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     thin = written(docs.select(
@@ -96,31 +76,13 @@ def even_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) ->
         (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.xxhash64(text, F.octet_length(text)).alias("link")), "documents-thin")
     members = thin.groupBy("link").agg(F.count("*").alias("members"))
-    # Linked documents first: those without links are the first to be moved on.
-    state = propagate(thin, shards, rounds).join(members, "link").withColumn("alone", (F.col("members") == 1).cast("int"))
-    placed, sizes = place_in_order(state, "shard", "alone", "link", "doc_id", "row_no")
+    placed, sizes = place_in_order(thin.join(members, "link"), "members", "link", "doc_id", "row_no")
     total = sum(sizes.values())
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    spare, room, first = [], [], 0
-    for s in range(shards):
-        over = sizes.get(s, 0) - quotas[s]
-        if over > 0:
-            spare.append((s, quotas[s], first - quotas[s]))
-            first += over
-    first = 0
-    for s in range(shards):
-        free = quotas[s] - sizes.get(s, 0)
-        if free > 0:
-            room.append((first, first + free, s, sizes.get(s, 0) - first))
-            first += free
-    spark = docs.sparkSession
-    over = spark.createDataFrame(spare, "shard int, quota long, queue_shift long")
-    free = spark.createDataFrame(room, "low long, high long, new_shard int, slot_shift long")
-    queue = F.when(F.col("place") >= F.col("quota"), F.col("place") + F.col("queue_shift"))
-    return (placed.join(F.broadcast(over), "shard", "left").withColumn("queue", queue)
-            .join(F.broadcast(free), (F.col("queue") >= F.col("low")) & (F.col("queue") < F.col("high")), "left")
-            .select("doc_id", "size", "text_crc32", F.coalesce("new_shard", "shard").cast("int").alias("shard"),
-                    F.coalesce(F.col("queue") + F.col("slot_shift"), F.col("place")).alias("slot")))
+    # One row per group size and shard at most, and a few for split groups.
+    plan = docs.sparkSession.createDataFrame(pack(sizes, quotas), "members long, low long, high long, shard int, slot_shift long")
+    return (placed.join(F.broadcast(plan), "members").where((F.col("place") >= F.col("low")) & (F.col("place") < F.col("high")))
+            .select("doc_id", "size", "text_crc32", "shard", (F.col("place") + F.col("slot_shift")).alias("slot")))
 
 
 def document_shards(spark: SparkSession, source: str) -> DataFrame:

@@ -75,6 +75,18 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, n):
     assert max(counts) - min(counts) <= 1 and all(sorted(v) == list(range(len(v))) for v in slots.values())
 
 
+def test_groups_that_fit_a_shard_end_on_one(spark):
+    copies = {"large": 90, "medium": 60, "larger than a shard": 130, **{f"pair {i}": 2 for i in range(40)}}
+    texts = [t for t, n in copies.items() for _ in range(n)] + [f"own {i}" for i in range(240)]
+    random.Random(6).shuffle(texts)
+    got = sharding.even_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards=6).collect()
+    homes = collections.defaultdict(set)
+    for r in got:
+        homes[texts[r.doc_id]].add(r.shard)
+    assert {t for t, shards in homes.items() if len(shards) > 1} == {"larger than a shard"}
+    assert len(homes["larger than a shard"]) == 2 and set(collections.Counter(r.shard for r in got).values()) == {100}
+
+
 def test_toxicity_learns_words_and_their_beginnings(spark):
     rnd = random.Random(5)
     clean = ["".join(rnd.choices("aeioustrnm", k=rnd.randint(3, 8))) for _ in range(300)]
