@@ -129,8 +129,8 @@ def personal_spans(docs: DataFrame) -> DataFrame:
         "base array<struct<start:int,rank:int,kind:string,end:int>>, "
         "near array<struct<value:long,around:long,word:long,start:int,end:int>>")
     found = written(found.withColumn("row_no", F.monotonically_increasing_id()), "personal-values")
-    near = found.select("row_no", F.explode("near").alias("n")).select("row_no", "n.*")
-    words = disclosing_words(docs, near)
+    near = found.select("row_no", "text_hash", F.explode("near").alias("n")).select("row_no", "text_hash", "n.*")
+    words = disclosing_words(docs, found, near)
     told = (near.join(words, ["value", "word"]).groupBy("row_no", "start", "end").agg(F.max("disclosure").alias("disclosure"))
             .groupBy("row_no").agg(F.collect_list(F.struct(
                 "start", F.when(F.col("disclosure") >= REMOVE_FROM, 5).otherwise(4).alias("rank"),
@@ -139,31 +139,47 @@ def personal_spans(docs: DataFrame) -> DataFrame:
         "doc_id", "text_hash", F.array_sort(F.concat("base", F.coalesce("told", F.expr("slice(base, 1, 0)")))).alias("spans"))
 
 
-def disclosing_words(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """(value, word, disclosure) of the words that give a value away."""
-    seen = near.select("value", "word", "around").distinct()
-    together = seen.groupBy("value", "word").agg(F.count("*").alias("both")).where(F.col("both") >= MIN_SURROUNDINGS)
+def disclosing_words(docs: DataFrame, found: DataFrame, near: DataFrame) -> DataFrame:
+    """(value, word, disclosure) of the words that give a value away; every count is of distinct texts."""
+    together = (near.groupBy("value", "word").agg(F.count_distinct("text_hash").alias("both"), F.count_distinct("around").alias("places"))
+                .where(F.col("places") >= MIN_SURROUNDINGS).drop("places"))
     together = written(together, "near-words")
-    wanted = membership_filter(together, "word", bits=24)
+    values = near.groupBy("value").agg(F.count_distinct("text_hash").alias("value_docs"))
+    texts = found.groupBy("text_hash").count()
+    n = F.lit(float(texts.count()))
+    information = F.log2(F.col("both") * n / (F.col("value_docs") * F.col("word_docs"))) / F.log2(n / F.col("value_docs"))
+    return (together.join(word_texts(docs, together, texts.where("count > 1")), "word").join(values, "value")
+            .withColumn("disclosure", information).where(F.col("disclosure") >= GENERALISE_FROM)
+            .select("value", "word", "disclosure"))
+
+
+def word_texts(docs: DataFrame, words: DataFrame, copied: DataFrame) -> DataFrame:
+    """(word, word_docs): distinct texts with each of the words; `copied` holds the text_hash of repeated texts."""
+    wanted, repeated = membership_filter(words, "word", bits=24), membership_filter(copied, "text_hash")
 
     def count(batches):
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0)):
+            names = batch.column(0).to_numpy()
+            for lo, hi, data, offsets in text_slices(batch.column(1)):
                 data = lower_ascii(data)
                 starts, ends, words = word_spans(data, offsets, NOT_ALPHANUMERIC)
                 hashes = span_hashes(byte_symbols(data), starts, ends)
                 near = np.flatnonzero(perhaps_in(wanted.value, hashes))
-                pairs = np.unique(np.stack([hashes[near], np.searchsorted(words, near, "right").astype(np.uint64)], 1), axis=0)
-                terms, n = np.unique(pairs[:, 0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], ["word", "n"])
+                owner = np.searchsorted(words, near, "right") - 1
+                pairs = np.unique(np.stack([hashes[near], owner.astype(np.uint64)], 1), axis=0)
+                owner = pairs[:, 1].astype(np.int64)
+                again = perhaps_in(repeated.value, names[lo:hi])[owner]
+                terms, n = np.unique(pairs[~again, 0], return_counts=True)
+                # Only words of texts that may be repeated carry the text's name.
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([terms, pairs[again, 0]]).view(np.int64)),
+                     pa.concat_arrays([pa.nulls(len(terms), pa.int64()), pa.array(names[lo:hi][owner[again]], pa.int64())]),
+                     pa.array(np.concatenate([n, np.ones(again.sum(), np.int64)]))], ["word", "text_hash", "n"])
 
-    everywhere = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("word_docs"))
-    values = near.select("value", "around").distinct().groupBy("value").agg(F.count("*").alias("value_docs"))
-    n = F.lit(float(docs.count()))
-    information = F.log2(F.col("both") * n / (F.col("value_docs") * F.col("word_docs"))) / F.log2(n / F.col("value_docs"))
-    return (together.join(everywhere, "word").join(values, "value")
-            .withColumn("disclosure", information).where(F.col("disclosure") >= GENERALISE_FROM)
-            .select("value", "word", "disclosure"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return (docs.select(F.xxhash64(text).alias("text_hash"), text.alias("text")).mapInArrow(count, "word long, text_hash long, n long")
+            .groupBy("word", "text_hash").agg(F.sum("n").alias("n"))
+            .groupBy("word").agg(F.sum(F.when(F.col("text_hash").isNull(), F.col("n")).otherwise(1)).alias("word_docs")))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

@@ -195,6 +195,15 @@ def test_words_that_disclose_a_value_are_replaced(spark, nothing):
     assert personal_data.personal_spans(nothing).count() == 0 and personal_data.sanitise(nothing).count() == 0
 
 
+def test_copies_do_not_hide_disclosing_words(spark):
+    # A made-up person; one of the four texts about them is copied many times.
+    texts = [f"{t} zanzibarian mail ann.made-up@example.org {t[::-1]}" for t in sentences(21, 4, 12)]
+    texts += [texts[0]] * 300 + sentences(22, 400, 12)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in personal_data.sanitise(table).collect()]
+    assert not any("zanzibarian" in t or "ann.made-up" in t for t in clean)
+
+
 @needs_tokenizer
 def test_token_ids_and_files(spark, docs, nothing):
     library = Tokenizer.from_file(TOKENIZER)
