@@ -1,8 +1,8 @@
-"""Personal data in texts: patterns first, then the words around them that give them away.
+"""Personal data in texts: patterns first, then the words that give them away.
 
-An address or number found by its pattern is a protected value. A word near
-it can disclose it too: how much is the pointwise mutual information of the
-two over the corpus, as a share of the value's own information (1: whoever
+An address or number found by its pattern is a protected value. A word in the
+same text can disclose it too, however far away: how much is the pointwise
+mutual information of the two over the corpus, as a share of the value's own information (1: whoever
 reads the word knows the value). Words over a threshold are generalised, those
 near 1 are removed. Only words seen with a value in several different
 surroundings count, so copies of one text prove nothing.
@@ -23,7 +23,8 @@ from playmart.llm.kernels import NOT_ALPHANUMERIC, byte_symbols, lower_ascii, sp
 from playmart.llm.scratch import membership_filter, perhaps_in, written
 
 KINDS = ("email", "ip", "card", "phone")
-REACH = 60  # characters on either side of a value
+REACH = 60  # characters on either side of a value that tell its surroundings apart
+PAIRS = 1 << 20  # of values and words handed on at once
 MIN_SURROUNDINGS = 3
 GENERALISE_FROM, REMOVE_FROM = 0.85, 0.95
 
@@ -35,6 +36,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]{3,}")
 _LOWER = {upper: upper + 32 for upper in range(65, 91)}
+# Stands for the characters of a value; no text uses this code point.
+_HIDDEN = "\U0010ffff"
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 
@@ -80,17 +83,16 @@ def _hashes(strings: list[str]) -> np.ndarray:
     return span_hashes(byte_symbols(data), ends - sizes, ends).view(np.int64)
 
 
-def _surroundings(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[str, str, str, int, int]]:
-    """(value, surroundings, word, start, end) of whole words near each value, A-Z lower-cased."""
-    lower = text.translate(_LOWER) if spans else text
-    for start, kind, end in spans:
-        lo, hi = max(0, start - REACH), min(len(text), end + REACH)
-        around = f"{text[lo:start]}\0{text[end:hi]}"
-        for side, stop in ((lo, start), (end, hi)):
-            for m in _WORD.finditer(lower, side, stop):
-                cut = m.start() == lo > 0 or m.end() == hi < len(text)
-                if not cut and not any(a < m.end() and m.start() < b for a, _, b in spans):
-                    yield KINDS[kind] + text[start:end], around, m[0], m.start(), m.end()
+def _words(text: str) -> Iterator[tuple[str, int, int]]:
+    """(word, start, end) of the words outside personal values, A-Z lower-cased."""
+    pieces, at = [], 0
+    for start, _, end in personal_values(text):
+        if end > at:  # values may overlap
+            pieces += [text[at:max(at, start)], _HIDDEN * (end - max(at, start))]
+            at = end
+    for m in _WORD.finditer(("".join(pieces) + text[at:]).translate(_LOWER)):
+        if _HIDDEN not in m[0]:
+            yield m[0], m.start(), m.end()
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
@@ -107,79 +109,130 @@ def personal_spans(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for lo in range(0, batch.num_rows, 2000):
                 part = batch.slice(lo, 2000)
-                base, near, sizes = [], [], []
+                base, values, around = [], [], []
                 for t in part.column(2).to_pylist():
                     spans = personal_values(t)
                     base.append([{"start": a, "rank": k, "kind": KINDS[k], "end": b} for a, k, b in spans])
-                    own = list(_surroundings(t, spans))
-                    near += own
-                    sizes.append(len(own))
-                values, around, words = (_hashes([n[i] for n in near]) for i in range(3))
-                flat = pa.StructArray.from_arrays(
-                    [pa.array(values), pa.array(around), pa.array(words), pa.array([n[3] for n in near], pa.int32()),
-                     pa.array([n[4] for n in near], pa.int32())], ["value", "around", "word", "start", "end"])
-                offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+                    values += [KINDS[k] + t[a:b] for a, k, b in spans]
+                    around += [f"{t[max(0, a - REACH):a]}\0{t[b:b + REACH]}" for a, _, b in spans]
+                held = pa.StructArray.from_arrays([pa.array(_hashes(values)), pa.array(_hashes(around))], ["value", "around"])
+                offsets = pa.array(np.cumsum([0, *map(len, base)]), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(base, pa.list_(pa.struct(
                         [("start", pa.int32()), ("rank", pa.int32()), ("kind", pa.string()), ("end", pa.int32())]))),
-                     pa.ListArray.from_arrays(offsets, flat)], ["doc_id", "text_hash", "base", "near"])
+                     pa.ListArray.from_arrays(offsets, held)], ["doc_id", "text_hash", "base", "held"])
 
     found = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text")).mapInArrow(
         find, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, "
-        "base array<struct<start:int,rank:int,kind:string,end:int>>, "
-        "near array<struct<value:long,around:long,word:long,start:int,end:int>>")
-    found = written(found.withColumn("row_no", F.monotonically_increasing_id()), "personal-values")
-    near = found.select("row_no", "text_hash", F.explode("near").alias("n")).select("row_no", "text_hash", "n.*")
-    words = disclosing_words(docs, found, near)
-    told = (near.join(words, ["value", "word"]).groupBy("row_no", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-            .groupBy("row_no").agg(F.collect_list(F.struct(
+        "base array<struct<start:int,rank:int,kind:string,end:int>>, held array<struct<value:long,around:long>>")
+    found = written(found, "personal-values")
+    held = found.select("text_hash", F.explode("held").alias("h")).select("text_hash", "h.*").distinct()
+    # A value in fewer surroundings cannot have a word that counts.
+    values = written(held.groupBy("value").agg(F.count_distinct("text_hash").alias("value_docs"), F.count_distinct("around").alias("places"))
+                     .where(F.col("places") >= MIN_SURROUNDINGS).drop("places"), "repeated-values")
+    texts = texts_with_values(docs, held.join(values.select("value"), "value"))
+    words = written(disclosing_words(docs, found, texts, values), "disclosing-words")
+    told = (word_places(texts, words).join(words, ["value", "word"])
+            .groupBy("text_hash", "start", "end").agg(F.max("disclosure").alias("disclosure"))
+            .groupBy("text_hash").agg(F.collect_list(F.struct(
                 "start", F.when(F.col("disclosure") >= REMOVE_FROM, 5).otherwise(4).alias("rank"),
                 F.when(F.col("disclosure") >= REMOVE_FROM, "removed").otherwise("general").alias("kind"), "end")).alias("told")))
-    return found.join(told, "row_no", "left").select(
+    return found.join(told, "text_hash", "left").select(
         "doc_id", "text_hash", F.array_sort(F.concat("base", F.coalesce("told", F.expr("slice(base, 1, 0)")))).alias("spans"))
 
 
-def disclosing_words(docs: DataFrame, found: DataFrame, near: DataFrame) -> DataFrame:
+def texts_with_values(docs: DataFrame, held: DataFrame) -> DataFrame:
+    """(text_hash, text, held): each distinct text that holds one of the values, with its values and their surroundings."""
+    owners = written(held.groupBy("text_hash").agg(F.collect_list(F.struct("value", "around")).alias("held")), "value-owners")
+    wanted = membership_filter(owners, "text_hash")
+
+    def keep(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(perhaps_in(wanted.value, batch.column(0).to_numpy())))
+
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return written(docs.select(F.xxhash64(text).alias("text_hash"), text.alias("text")).mapInArrow(keep, "text_hash long, text string")
+                   .dropDuplicates(["text_hash"]).join(owners, "text_hash"), "texts-with-values")
+
+
+def disclosing_words(docs: DataFrame, found: DataFrame, texts: DataFrame, values: DataFrame) -> DataFrame:
     """(value, word, disclosure) of the words that give a value away; every count is of distinct texts."""
-    together = (near.groupBy("value", "word").agg(F.count_distinct("text_hash").alias("both"), F.count_distinct("around").alias("places"))
-                .where(F.col("places") >= MIN_SURROUNDINGS).drop("places"))
-    together = written(together, "near-words")
-    values = near.groupBy("value").agg(F.count_distinct("text_hash").alias("value_docs"))
-    texts = found.groupBy("text_hash").count()
-    n = F.lit(float(texts.count()))
-    information = F.log2(F.col("both") * n / (F.col("value_docs") * F.col("word_docs"))) / F.log2(n / F.col("value_docs"))
-    return (together.join(word_texts(docs, together, texts.where("count > 1")), "word").join(values, "value")
+    def pair(batches):
+        for batch in batches:
+            for t, held in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                words = _hashes(sorted({w for w, _, _ in _words(t)}))
+                held = np.array(sorted((h["value"], h["around"]) for h in held), np.int64)
+                # One place of each value stands for the text.
+                first = np.diff(held[:, 0], prepend=held[0, 0] - 1) != 0
+                step = max(1, PAIRS // max(1, len(words)))
+                for at in range(0, len(held), step):
+                    value, around, n = (np.repeat(c[at:at + step], len(words)) for c in (held[:, 0], held[:, 1], first.astype(np.int64)))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(value), pa.array(np.tile(words, len(held[at:at + step]))), pa.array(around), pa.array(n)],
+                        ["value", "word", "around", "n"])
+
+    together = written(texts.select("text", "held").mapInArrow(pair, "value long, word long, around long, n long")
+                       .groupBy("value", "word", "around").agg(F.sum("n").alias("n"))
+                       .groupBy("value", "word").agg(F.sum("n").alias("both"), F.count("*").alias("places"))
+                       .where(F.col("places") >= MIN_SURROUNDINGS).drop("places"), "words-with-values")
+    names = found.groupBy("text_hash").count()
+    n = F.lit(float(names.count()))
+    # A value that every text holds tells nothing.
+    information = F.log2(F.col("both") * n / (F.col("value_docs") * F.col("word_docs"))) / F.nullif(F.log2(n / F.col("value_docs")), F.lit(0.0))
+    return (together.join(word_texts(docs, together, names.where("count > 1")), "word").join(values, "value")
             .withColumn("disclosure", information).where(F.col("disclosure") >= GENERALISE_FROM)
             .select("value", "word", "disclosure"))
 
 
+def word_places(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """(text_hash, value, word, start, end): every place of a word that may disclose a value of its text."""
+    pairs = membership_filter(words.select(F.expr("value ^ word").alias("pair")), "pair")
+
+    def find(batches):
+        for batch in batches:
+            for name, t, held in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                places = list(_words(t))
+                hashes = _hashes([w for w, _, _ in places])
+                spans = np.array([p[1:] for p in places], np.int32).reshape(-1, 2)
+                for value in {h["value"] for h in held}:
+                    at = np.flatnonzero(perhaps_in(pairs.value, hashes ^ np.int64(value)))
+                    if len(at):
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(len(at), name)), pa.array(np.full(len(at), value)), pa.array(hashes[at]),
+                             pa.array(spans[at, 0]), pa.array(spans[at, 1])], ["text_hash", "value", "word", "start", "end"])
+
+    return texts.mapInArrow(find, "text_hash long, value long, word long, start int, end int")
+
+
 def word_texts(docs: DataFrame, words: DataFrame, copied: DataFrame) -> DataFrame:
     """(word, word_docs): distinct texts with each of the words; `copied` holds the text_hash of repeated texts."""
     wanted, repeated = membership_filter(words, "word", bits=24), membership_filter(copied, "text_hash")
 
+    def single(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(~perhaps_in(repeated.value, batch.column(0).to_numpy())))
+
+    def perhaps_copied(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(perhaps_in(repeated.value, batch.column(0).to_numpy())))
+
     def count(batches):
         for batch in batches:
-            names = batch.column(0).to_numpy()
-            for lo, hi, data, offsets in text_slices(batch.column(1)):
+            for _, _, data, offsets in text_slices(batch.column(0)):
                 data = lower_ascii(data)
                 starts, ends, words = word_spans(data, offsets, NOT_ALPHANUMERIC)
                 hashes = span_hashes(byte_symbols(data), starts, ends)
                 near = np.flatnonzero(perhaps_in(wanted.value, hashes))
-                owner = np.searchsorted(words, near, "right") - 1
-                pairs = np.unique(np.stack([hashes[near], owner.astype(np.uint64)], 1), axis=0)
-                owner = pairs[:, 1].astype(np.int64)
-                again = perhaps_in(repeated.value, names[lo:hi])[owner]
-                terms, n = np.unique(pairs[~again, 0], return_counts=True)
-                # Only words of texts that may be repeated carry the text's name.
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([terms, pairs[again, 0]]).view(np.int64)),
-                     pa.concat_arrays([pa.nulls(len(terms), pa.int64()), pa.array(names[lo:hi][owner[again]], pa.int64())]),
-                     pa.array(np.concatenate([n, np.ones(again.sum(), np.int64)]))], ["word", "text_hash", "n"])
+                pairs = np.unique(np.stack([hashes[near], np.searchsorted(words, near, "right").astype(np.uint64)], 1), axis=0)
+                terms, n = np.unique(pairs[:, 0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], ["word", "n"])
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return (docs.select(F.xxhash64(text).alias("text_hash"), text.alias("text")).mapInArrow(count, "word long, text_hash long, n long")
-            .groupBy("word", "text_hash").agg(F.sum("n").alias("n"))
-            .groupBy("word").agg(F.sum(F.when(F.col("text_hash").isNull(), F.col("n")).otherwise(1)).alias("word_docs")))
+    named = docs.select(F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    # Only texts that may have copies are shuffled.
+    texts = named.mapInArrow(single, named.schema).unionByName(
+        named.mapInArrow(perhaps_copied, named.schema).dropDuplicates(["text_hash"]))
+    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("word_docs"))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

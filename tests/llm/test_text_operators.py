@@ -195,6 +195,15 @@ def test_words_that_disclose_a_value_are_replaced(spark, nothing):
     assert personal_data.personal_spans(nothing).count() == 0 and personal_data.sanitise(nothing).count() == 0
 
 
+def test_disclosing_words_go_wherever_they_stand(spark):
+    # A made-up person, named far from their address and once more at the end.
+    texts = [f"Zanzibarian {t} ann.made-up@example.org {t} zanzibarian" for t in sentences(23, 4, 40)] + sentences(24, 400, 12)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in personal_data.sanitise(table).collect()]
+    assert not any("anzibarian" in t for t in clean) and len(clean) == len(texts)
+    assert personal_data.sanitise(table.where("doc_id < 4")).count() == 4
+
+
 def test_copies_do_not_hide_disclosing_words(spark):
     # A made-up person; one of the four texts about them is copied many times.
     texts = [f"{t} zanzibarian mail ann.made-up@example.org {t[::-1]}" for t in sentences(21, 4, 12)]
