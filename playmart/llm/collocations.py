@@ -89,19 +89,59 @@ def _slices(batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, n
 
 
 def frequent_parts(texts: DataFrame, min_count: int) -> DataFrame:
-    """(part, n): hashes of all words and pairs with min_count occurrences, and of languages with so many words."""
+    """(part, n): hashes of all words and pairs with min_count occurrences, and of languages with so many words.
+
+    Tasks exchange sorted arrays of hashes and counts, cut by range of the
+    hash; there are as many ranges as the input has stretches to read, times four.
+    """
+    ranges = 4 * texts.rdd.getNumPartitions()
+
+    def add(parts, counts):
+        parts, counts = np.concatenate(parts), np.concatenate(counts)
+        order = np.argsort(parts)
+        first = np.flatnonzero(np.diff(parts[order], prepend=~parts[order[:1]]))
+        return parts[order][first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+    def shared(parts, counts):
+        parts, counts = add(parts, counts)
+        edges = np.searchsorted(parts >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64) * np.uint64(2**32) // np.uint64(ranges))
+        cuts = list(zip(edges[:-1].tolist(), edges[1:].tolist()))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(ranges, dtype=np.int32)), pa.array([parts[a:b].tobytes() for a, b in cuts], pa.binary()),
+             pa.array([counts[a:b].tobytes() for a, b in cuts], pa.binary())], ["range", "parts", "counts"])
 
     def count(batches):
+        held, n = [], 0
         for rows, _, _, _, owner, words, joined in _slices(batches):
             at = np.flatnonzero(joined)
-            parts, n = np.unique(np.concatenate([words, pair_hash(words[at], words[at + 1])]), return_counts=True)
-            salts, of = np.unique(rows["salt"].to_numpy(), return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([parts.view(np.int64), salts])),
-                 pa.array(np.concatenate([n, np.bincount(of[owner], minlength=len(salts))]))], ["part", "n"])
-
-    return written(texts.mapInArrow(count, "part long, n long").groupBy("part").agg(F.sum("n").alias("n"))
-                   .where(F.col("n") >= min_count), "phrase-parts")
+            salts, of = np.unique(rows["salt"].to_numpy().view(np.uint64), return_inverse=True)
+            held += [np.unique(np.concatenate([words, pair_hash(words[at], words[at + 1])]), return_counts=True),
+                     (salts, np.bincount(of[owner], minlength=len(salts)))]
+            n += len(words)
+            if n >= SHARD_WORDS:
+                yield shared(*zip(*held))
+                held, n = [], 0
+        if held:
+            yield shared(*zip(*held))
+
+    def total(batches):
+        at, held = None, []
+        for batch in batches:
+            for number, parts, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                if number != at and held:
+                    yield frequent(held)
+                    held = []
+                at = number
+                held.append((np.frombuffer(parts, np.uint64), np.frombuffer(counts, np.int64)))
+        if held:
+            yield frequent(held)
+
+    def frequent(held):
+        parts, n = add(*zip(*held))
+        return pa.RecordBatch.from_arrays([pa.array(parts[n >= min_count].view(np.int64)), pa.array(n[n >= min_count])], ["part", "n"])
+
+    return written(texts.mapInArrow(count, "range int, parts binary, counts binary").repartition("range")
+                   .sortWithinPartitions("range").mapInArrow(total, "part long, n long"), "phrase-parts")
 
 
 def text_automata(texts: DataFrame, parts: DataFrame) -> DataFrame:

@@ -253,3 +253,8 @@ def test_code_is_prefix_free_bounded_and_reversible(skew):
     for n in (0, 1, 255, 256, 257, 50_000):
         starts, bits = token_files.pack(ids[:n], token_files.canonical_codes(lengths), lengths)
         assert (token_files.unpack(bits, starts, n, token_files.decoding_table(lengths)) == ids[:n]).all()
+
+
+def test_address_with_thousands_of_leading_zeros():
+    text = "at " + "0" * 5000 + "1.2.3.4 or 0000.0.0.255 or 1.2.3.0256"
+    assert [(a, b) for a, _, b in personal_data.personal_values(text)] == [(3, 5010), (5014, 5027)]
