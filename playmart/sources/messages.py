@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 from playmart.sources.schemas import EVENT_FIELDS, PLAY_MESSAGES
 
 
-def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                   max_mb_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of raw messages stored as Parquet at `path`.
 
     `path` is a folder of message files, or a single file (read through its
-    folder with a name filter, as the file source needs a folder).
+    folder with a name filter, as the file source needs a folder). The limits
+    bound what one trigger takes, one file at least.
     """
     reader = spark.readStream.schema(PLAY_MESSAGES)
+    if max_mb_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_mb_per_trigger << 20)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if os.path.isfile(path):

@@ -13,6 +13,7 @@ from playmart.config import STREAM_LAYOUT_VERSION
 from playmart.sources.messages import encode_events, message_stream, write_messages
 from playmart.sources.tables import table_path
 from playmart.streaming import landing, monitor, windowed
+from playmart.streaming.event_store import EventStore, start_merging
 from playmart.workspace import layer_path, workspace
 
 
@@ -63,6 +64,26 @@ def land_play_events(spark: SparkSession, source_root: str) -> DataFrame:
     return landing.landed_events(spark, store, snapshots)
 
 
+def _merged_events(spark: SparkSession, source_root: str, target_mb: int = 128, batch_mb: int = 1024) -> EventStore:
+    """The folder's messages merged into its event table, going on from the last run."""
+    path, checkpoint = _paths(spark, source_root, "event_store")
+    store = EventStore(spark, path, target_mb)
+    store.recover()
+    messages = message_stream(spark, table_path(source_root, "play_messages"), max_mb_per_trigger=batch_mb)
+    start_merging(messages, store, checkpoint).awaitTermination()
+    return store
+
+
+def event_store_upkeep(spark: SparkSession, source_root: str, target_mb: int = 128) -> DataFrame:
+    """Merge the backlog into the event table; events and data files of every date afterwards."""
+    return _merged_events(spark, source_root, target_mb).files()
+
+
+def event_day_stats(spark: SparkSession, source_root: str) -> DataFrame:
+    """Events, listeners and time span of every date, kept up with each batch."""
+    return _merged_events(spark, source_root).days()
+
+
 def _landed_so_far(spark: SparkSession, source_root: str) -> DataFrame:
     """The landed events after catching up with the messages; compacts nothing."""
     store = run_landing(spark, source_root)
@@ -71,12 +92,12 @@ def _landed_so_far(spark: SparkSession, source_root: str) -> DataFrame:
 
 def stream_monitor(spark: SparkSession, source_root: str) -> DataFrame:
     """Landed event count and staleness now."""
-    return monitor.stream_monitor(_landed_so_far(spark, source_root))
+    return monitor.store_monitor(_merged_events(spark, source_root))
 
 
 def source_freshness(spark: SparkSession, source_root: str) -> DataFrame:
     """Freshness status of the landed events now."""
-    return monitor.source_freshness(_landed_so_far(spark, source_root))
+    return monitor.store_freshness(_merged_events(spark, source_root))
 
 
 def encode_play_events(spark: SparkSession, source_root: str) -> DataFrame:

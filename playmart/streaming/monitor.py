@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from playmart.config import FRESHNESS_ERROR_MINUTES, FRESHNESS_WARN_MINUTES, STALENESS_LIMIT_MINUTES
 
+from playmart.functions import utc_date
+from playmart.streaming.event_store import EventStore
+
 
 def _as_of(as_of: _dt.datetime | None):
     return F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
@@ -44,3 +47,17 @@ def source_freshness(
         .otherwise("pass")
         .alias("status"),
     )
+
+
+def store_monitor(store: EventStore, as_of: _dt.datetime | None = None, limit_minutes: int = STALENESS_LIMIT_MINUTES) -> DataFrame:
+    """stream_monitor() of a store: the total comes from its daily statistics, and only dates with recent events are read."""
+    since = _as_of(as_of) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(limit_minutes))
+    recent = store.events(from_date=utc_date(since)).agg(F.count_if(F.col("event_ts") >= since).alias("recent_events"))
+    total = store.days().agg(F.coalesce(F.sum("events"), F.lit(0)).alias("total_events"))
+    # One row each.
+    return total.join(recent, F.lit(True)).select("total_events", "recent_events", (F.col("recent_events") == 0).alias("is_stale"))
+
+
+def store_freshness(store: EventStore, as_of: _dt.datetime | None = None) -> DataFrame:
+    """source_freshness() of a store, from its daily statistics alone."""
+    return source_freshness(store.days().select(F.col("last_event").alias("event_ts")), as_of)

@@ -257,4 +257,4 @@ def test_code_is_prefix_free_bounded_and_reversible(skew):
 
 def test_address_with_thousands_of_leading_zeros():
     text = "at " + "0" * 5000 + "1.2.3.4 or 0000.0.0.255 or 1.2.3.0256"
-    assert [(a, b) for a, _, b in personal_data.personal_values(text)] == [(3, 5010), (5014, 5027)]
+    assert [(a, b) for a, _, b in personal_data.personal_values(text)] == [(3, 5010), (5014, 5026)]
