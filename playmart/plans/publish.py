@@ -8,8 +8,10 @@ Tables are written under the session's warehouse folder for the source
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.operators.topk import first_rows
 from playmart.plans import features, marts, staging
@@ -19,6 +21,7 @@ from playmart.quality.suites import marts_fact_suite, raw_tracks_suite, staging_
 from playmart.sources import loader
 from playmart.sources.layers import materialize, read_layer
 from playmart.sources.schemas import BATCH_SOURCES
+from playmart.sources.swapped import read_current, replace_table
 from playmart.sources.tables import Sources, table_path
 from playmart.workspace import layer_path, workspace
 
@@ -43,6 +46,37 @@ def raw_catalog_load(spark: SparkSession, source_root: str) -> DataFrame:
     ).drop("error")
 
 
+def loaded_rows(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """(table_name, id, name, null_columns): every row of the raw tables at `paths`, for comparison with their source."""
+    labels = {"genre_tracks": ("track_id", "track_name"), "chart_entries": ("isrc", "track")}
+    parts = []
+    for table, path in paths.items():
+        df = read_current(spark, path)
+        key, name = labels.get(table, ("id", "name"))
+        missing = sum((F.col(c).isNull().cast("int") for c in df.columns), F.lit(0))
+        parts.append(df.select(F.lit(table).alias("table_name"), F.col(key).alias("id"), F.col(name).alias("name"), missing.alias("null_columns")))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def guarded_catalog_load(spark: SparkSession, source_root: str) -> DataFrame:
+    """Load the main catalogue without the rows that break its rules; those, with the columns at fault, are returned.
+
+    Both the raw table and the quarantine table are replaced in one step each,
+    the quarantine first, so a run that dies leaves a complete raw table. An
+    audio value may be NULL but not NaN; an id and a name may be blank.
+    """
+    bounds = {"danceability": (0, 1), "energy": (0, 1), "tempo": (40, 250), "loudness": (-60, 5)}
+    broken = [F.when(F.col(c).isNull(), c) for c in ("id", "name")]
+    # NaN is above every number, so it is out of bounds too.
+    broken += [F.when(~F.col(c).between(*bounds[c]), c) for c in bounds]
+    judged = Sources(spark, source_root).catalog_tracks.withColumn("broken", F.concat_ws(",", *broken))
+    base = workspace(spark, source_root)
+    quarantine = layer_path(base, "quarantine", "catalog_tracks")
+    replace_table(judged.where("broken != ''"), quarantine)
+    replace_table(judged.where("broken = ''").drop("broken"), layer_path(base, "raw", "guarded_catalog_tracks"))
+    return read_current(spark, quarantine).select("id", "name", "broken")
+
+
 def capped_catalog_load(spark: SparkSession, source_root: str, n: int = 300_000) -> DataFrame:
     """The first `n` main-catalogue rows by all columns (NULLs first), repeats
     kept; identical on every run (see `operators.topk.first_rows`)."""
@@ -196,5 +230,5 @@ class RawLayer(Sources):
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in self.__dict__.get("paths", {}):
-            return self.spark.read.parquet(self.paths[name])
+            return read_current(self.spark, self.paths[name])
         raise AttributeError(name)

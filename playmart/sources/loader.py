@@ -3,7 +3,7 @@
 Each source is read with a declared schema (CSV: all text, then typed by
 name; Parquet: the raw table's types under the file's own names), its header names are normalised,
 and it is conformed by column name to the raw table's schema, then
-overwrites that table. A rerun gives the same tables.
+replaces that table. A rerun gives the same tables.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
+from playmart.sources.csv_records import NULL_TOKENS, read_csv
 from playmart.sources.schemas import BATCH_SOURCES, RAW_SCHEMAS
+from playmart.sources.swapped import replace_table
 
 
 def normalize_header(name: str) -> str:
@@ -60,22 +62,16 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def read_source(spark: SparkSession, path: str, fmt: str = "parquet", encoding: str = "UTF-8",
-                header_names: Sequence[str] | None = None, declared: StructType | None = None) -> DataFrame:
+                null_tokens: Sequence[str] = NULL_TOKENS, declared: StructType | None = None) -> DataFrame:
     """Read one source file with a declared schema.
 
-    CSV is read as text under its own header names (given, or taken from the
-    raw schema) with `ISO-8859-1` for Latin-1 files; quotes are escaped by
-    doubling. Files are split across tasks (multi-line records are off).
+    CSV is read as text under its own header names, with `ISO-8859-1` for
+    Latin-1 files and NULL for the given tokens (see `csv_records`).
     Parquet columns get the types that `declared` has for their normalised
     names; a file that cannot be read as these fails.
     """
     if fmt == "csv":
-        reader = spark.read.option("header", True).option("encoding", encoding).option("escape", '"')
-        if header_names is not None:
-            reader = reader.schema(StructType([StructField(n, StringType()) for n in header_names]))
-        else:
-            reader = reader.option("inferSchema", False)
-        return reader.csv(path)
+        return read_csv(spark, path, encoding, null_tokens)
     files = spark.read.parquet(path)
     if declared is None:
         return files
@@ -87,7 +83,9 @@ def read_source(spark: SparkSession, path: str, fmt: str = "parquet", encoding:
 def load_one(spark: SparkSession, name: str, path: str, target: str, **options) -> tuple[int, str, str | None]:
     """Load source `name` from `path` into the raw table at `target`.
 
-    `options` are those of `read_source`. Returns (rows written, status, error).
+    `options` are those of `read_source`. The table is replaced in one step
+    once all of it is written (see `swapped`). Returns (rows written, status,
+    error).
     """
     try:
         df = read_source(spark, path, declared=RAW_SCHEMAS[name], **options)
@@ -97,9 +95,7 @@ def load_one(spark: SparkSession, name: str, path: str, target: str, **options)
         return 0, "failed", str(exc)
     try:
         typed = conform(normalize_columns(df), RAW_SCHEMAS[name])
-        typed.write.mode("overwrite").parquet(target)
-        # Counted from the written files' footers, without a second scan of the data.
-        return spark.read.parquet(target).count(), "loaded", None
+        return replace_table(typed, target), "loaded", None
     except Exception as exc:
         return 0, "failed", str(exc)
 

@@ -5,10 +5,12 @@ import tempfile
 
 import pytest
 
-from conftest import data_dir
+from conftest import data_dir, multiset
 from playmart.plans import publish
 from playmart.sources import loader
 from playmart.sources.schemas import BATCH_SOURCES
+from playmart.sources.csv_records import read_csv
+from playmart.sources.swapped import read_current, replace_table
 from playmart.sources.tables import table_path
 
 
@@ -28,7 +30,7 @@ def test_load_reports_missing_and_failed_and_is_idempotent(spark):
     assert first["artist_meta"] == (0, "missing") and first["chart_entries"] == (0, "failed")
     want = spark.read.parquet(paths["catalog_tracks"]).count()
     assert first["catalog_tracks"] == (want, "loaded")
-    assert spark.read.parquet(targets["catalog_tracks"]).count() == want
+    assert read_current(spark, targets["catalog_tracks"]).count() == want
     assert not os.path.exists(targets["artist_meta"])
 
 
@@ -114,5 +116,44 @@ def test_each_source_has_its_own_format_and_encoding(spark, tmp_path):
     report = {r.table_name: r for r in loader.load_raw_tables(spark, paths, targets, sources=names, options=csv).collect()}
     assert [report[n].status for n in names] == ["loaded", "loaded", "failed"]
     assert report["history_tracks"].error and report["artist_meta"].error is None
-    assert spark.read.parquet(targets["artist_meta"]).first()["name"] == "Björk"
-    assert spark.read.parquet(targets["genre_tracks"]).first().track_name == "Jóga"
+    assert read_current(spark, targets["artist_meta"]).first()["name"] == "Björk"
+    assert read_current(spark, targets["genre_tracks"]).first().track_name == "Jóga"
+
+
+@pytest.mark.parametrize("encoding,newline", [("UTF-8", "\n"), ("ISO-8859-1", "\r\n")])
+def test_csv_fields_survive_block_borders(spark, tmp_path, encoding, newline):
+    """Made-up fields with line breaks, quotes and blanks, in a file read by many tasks."""
+    odd = ["plain", " outer blanks ", 'say ""hi""', "a,b", "two\nlines", "\n\n", "é", "back\\slash", 'ends with ""', "null", "", "NaN ", "cr\rinside"]
+    fields = [(str(i), odd[i % len(odd)] + ("\n" * (i % 3) + "x" * (i % 40) if i % 5 == 0 else "")) for i in range(3000)]
+    lines = ["id,name", *(f'{i},"{t}"' if i % 2 or set(t) & set(',"\n\r') else f"{i},{t}" for i, t in ((int(i), t) for i, t in fields))]
+    (tmp_path / "x.csv").write_bytes((newline.join(lines) + newline).encode(encoding))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = {r["id"]: r["name"] for r in read_csv(spark, str(tmp_path / "x.csv"), encoding).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {i: None if t in ("null", "") else t.replace('""', '"') for i, t in fields}
+
+
+def test_a_load_that_fails_keeps_the_old_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    assert replace_table(spark.range(40), path) == 40
+    failing = spark.range(100).selectExpr("if(id = 77, raise_error('made-up damage'), id) as id")
+    with pytest.raises(Exception, match="made-up damage"):
+        replace_table(failing, path)
+    assert read_current(spark, path).count() == 40
+    assert replace_table(read_current(spark, path).where("id < 5"), path) == 5
+    assert read_current(spark, path).count() == 5
+
+
+def test_guarded_load_sets_rows_aside(spark):
+    folder = data_dir("odd")
+    aside = publish.guarded_catalog_load(spark, folder)
+    rows = spark.read.parquet(table_path(folder, "catalog_tracks")).collect()
+    limits = {"danceability": (0, 1), "energy": (0, 1), "tempo": (40, 250), "loudness": (-60, 5)}
+    expected = []
+    for r in rows:
+        bad = [c for c in ("id", "name") if r[c] is None] + [c for c, (a, b) in limits.items() if r[c] is not None and not a <= r[c] <= b]
+        if bad:
+            expected.append((r["id"], r["name"], ",".join(bad)))
+    assert multiset(aside.collect()) == multiset(expected) and 0 < len(expected) < len(rows)

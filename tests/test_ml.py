@@ -6,8 +6,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from playmart.config import AUDIO_FEATURES
-from playmart.ml import registry, training
+from conftest import data_dir
+from playmart.config import AUDIO_FEATURES, MODEL_FEATURES
+from playmart.ml import jobs, registry, training
 from playmart.ml.metrics import classification_metrics, regression_metrics
 from playmart.plans.features import feature_vectors, train_test_split
 from playmart.sources.schemas import _schema, D, I, S
@@ -100,3 +101,29 @@ def test_label_index_order(spark):
 
 def test_registry_latest_missing(spark):
     assert registry.latest(spark, tempfile.mkdtemp(prefix="registry-"), "nothing") is None
+
+
+def test_split_gains_name_the_feature_behind_the_label(spark):
+    rows = feature_rows(spark, 800).withColumn("tempo", F.lit(120.0))  # the same in every row
+    gains = training.split_gains(training.train_popularity(rows, max_iter=5).model)
+    assert list(gains) == list(MODEL_FEATURES) and math.isclose(sum(gains.values()), 1)
+    assert max(gains, key=gains.get) == "danceability" and gains["tempo"] == 0
+    flat = training.train_popularity(rows.withColumn("popularity_label", F.lit(0)), max_iter=2)
+    assert set(training.split_gains(flat.model).values()) == {0.0}
+
+
+def test_reports_on_the_latest_models(spark):
+    folder = data_dir("odd")
+    [trained] = jobs.train_popularity_model(spark, folder).collect()
+    influence = jobs.feature_influence(spark, folder).collect()
+    assert [r["rank"] for r in influence] == list(range(1, 11)) and {r["feature"] for r in influence} == set(MODEL_FEATURES)
+    assert round(sum(r["weight"] for r in influence), 9) in (0, 1) and trained["model_version"]
+    [genre] = jobs.train_genre_model(spark, folder).collect()
+    matrix = jobs.genre_confusion_matrix(spark, folder).collect()
+    assert sum(r["tracks"] for r in matrix) == genre["test_rows"]
+    right = sum(r["tracks"] for r in matrix if r["true_genre"] == r["predicted_genre"])
+    assert math.isclose(right / genre["test_rows"], genre["accuracy"])
+    shares = {}
+    for r in matrix:
+        shares[r["true_genre"]] = shares.get(r["true_genre"], 0) + r["share"]
+    assert all(math.isclose(s, 1) for s in shares.values())

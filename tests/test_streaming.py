@@ -4,12 +4,14 @@ import datetime as dt
 import json
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
 from playmart.sources.messages import encode_events, message_stream
 from playmart.sources.schemas import PLAY_EVENT, PLAY_MESSAGES
 from playmart.streaming import compaction, landing, windowed
+from playmart.streaming.late_rows import LateRowCounter, late_rows
 from playmart.streaming.monitor import source_freshness, stream_monitor
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -326,3 +328,24 @@ def test_a_date_is_written_by_several_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     files = [f for _, _, names in os.walk(store) for f in names if f.endswith(".parquet")]
     assert 1 < len(files) <= 4 and landing.landed_events(spark, store).count() == 200
+
+
+def test_late_rows_are_counted_over_restarts(spark, tmp_path):
+    """More batches than the query remembers, in two runs; every odd message is late."""
+    src, counts = str(tmp_path / "src"), str(tmp_path / "late")
+    os.makedirs(src)
+    listener = LateRowCounter(spark, "window_counts", counts)
+    spark.streams.addListener(listener)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        for run in range(2):
+            for n in range(run * 8, run * 8 + 8):
+                add_batch(spark, src, n, [message(n, 100 + n if n % 2 == 0 else 1)])
+            run_counts(spark, src, str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+        wait_until = time.time() + 30
+        while late_rows(spark, counts).count() < 7 and time.time() < wait_until:
+            time.sleep(1)
+    finally:
+        spark.streams.removeListener(listener)
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1000")
+    assert late_rows(spark, counts).agg(F.count("*"), F.sum("dropped")).first()[:] == (7, 7)
