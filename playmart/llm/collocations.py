@@ -28,7 +28,7 @@ PIECE_ENDS = bytes([*b".,;:!?", *range(0x0A, 0x0E)])
 MIN_COUNT = 10
 COVERED_PERCENT = 50
 TOP = 2000
-SHARD_WORDS = 1 << 20  # words of text for one automaton
+SHARD_WORDS = 1 << 19  # words of text for one automaton
 RANGE_PATHS = 1 << 20  # paths for one range
 FAN_IN = 1024  # automata united at once
 
@@ -71,7 +71,7 @@ def _stored(arrays: list[np.ndarray]) -> dict[str, pa.Array]:
 
 
 def _loaded(batch: pa.RecordBatch, row: int) -> list[np.ndarray]:
-    return [np.frombuffer(batch[name][row].as_py(), t) for name, t in ARRAYS.items()]
+    return [np.frombuffer(batch[name][row].as_buffer(), t) for name, t in ARRAYS.items()]
 
 
 def _slices(batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -127,12 +127,13 @@ def frequent_parts(texts: DataFrame, min_count: int) -> DataFrame:
     def total(batches):
         at, held = None, []
         for batch in batches:
-            for number, parts, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            for row, number in enumerate(batch["range"].to_pylist()):
                 if number != at and held:
                     yield frequent(held)
                     held = []
                 at = number
-                held.append((np.frombuffer(parts, np.uint64), np.frombuffer(counts, np.int64)))
+                held.append((np.frombuffer(batch["parts"][row].as_buffer(), np.uint64),
+                             np.frombuffer(batch["counts"][row].as_buffer(), np.int64)))
         if held:
             yield frequent(held)
 
@@ -140,7 +141,7 @@ def frequent_parts(texts: DataFrame, min_count: int) -> DataFrame:
         parts, n = add(*zip(*held))
         return pa.RecordBatch.from_arrays([pa.array(parts[n >= min_count].view(np.int64)), pa.array(n[n >= min_count])], ["part", "n"])
 
-    return written(texts.mapInArrow(count, "range int, parts binary, counts binary").repartition("range")
+    return written(texts.mapInArrow(count, "range int, parts binary, counts binary").repartition(ranges, "range")
                    .sortWithinPartitions("range").mapInArrow(total, "part long, n long"), "phrase-parts")
 
 
@@ -226,7 +227,7 @@ def united(automata: DataFrame) -> DataFrame:
     pieces = automata.select("shard", *ARRAYS).mapInArrow(cut, schema)
     while shards > 1:
         shards = -(-shards // FAN_IN)
-        pieces = (pieces.withColumn("shard", F.pmod(F.xxhash64("shard"), F.lit(shards))).repartition("range", "shard")
+        pieces = (pieces.withColumn("shard", F.pmod(F.xxhash64("shard"), F.lit(shards))).repartition(shards << bits, "range", "shard")
                   .sortWithinPartitions("range", "shard").mapInArrow(unite, schema))
     return pieces
 
