@@ -14,6 +14,7 @@ automata. Inside them a word is a 64-bit hash of its language and letters.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,14 +30,16 @@ MIN_COUNT = 10
 COVERED_PERCENT = 50
 TOP = 2000
 SHARD_WORDS = 1 << 19  # words of text for one automaton
-RANGE_PATHS = 1 << 20  # paths for one range
+SLICE_BYTES = 1 << 19
+RANGE_PATHS = 1 << 20  # paths kept apart while they are united
 FAN_IN = 1024  # automata united at once
 
 # An automaton as flat arrays: pairs of first words in the order of their hash,
 # each with its count and the number of third words after it; then those words
 # with their counts.
 ARRAYS = {"first": np.uint64, "second": np.uint64, "n": np.int64, "follow": np.int64, "third": np.uint64, "third_n": np.int64}
-AUTOMATON = ", ".join(f"{name} binary" for name in ARRAYS)
+WORDS = pa.list_(pa.struct([("word", pa.int64()), ("lang", pa.string()), ("text", pa.string())]))
+AUTOMATON = "range int, shard long, words array<struct<word:long,lang:string,text:string>>, " + ", ".join(f"{name} binary" for name in ARRAYS)
 
 
 def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -66,8 +69,10 @@ def paths(arrays: list[np.ndarray]) -> list[np.ndarray]:
             np.concatenate([np.zeros(len(first), np.uint64), third]), np.concatenate([n, third_n])]
 
 
-def _stored(arrays: list[np.ndarray]) -> dict[str, pa.Array]:
-    return {name: pa.array([a.astype(t).tobytes()], pa.binary()) for (name, t), a in zip(ARRAYS.items(), arrays)}
+def _row(number: int, shard: int, arrays: list[np.ndarray], words: list | None = None) -> pa.RecordBatch:
+    columns = {"range": pa.array([number], pa.int32()), "shard": pa.array([shard], pa.int64()), "words": pa.array([words], WORDS),
+               **{name: pa.array([a.astype(t).tobytes()], pa.binary()) for (name, t), a in zip(ARRAYS.items(), arrays)}}
+    return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
 def _loaded(batch: pa.RecordBatch, row: int) -> list[np.ndarray]:
@@ -78,7 +83,7 @@ def _slices(batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, n
     """Runs of texts with their bytes and words: (rows, bytes, starts, ends, owners, hashes, whether the next word is in the same piece)."""
     ends_piece = np.isin(np.arange(256), list(PIECE_ENDS))
     for batch in batches:
-        for lo, hi, data, offsets in text_slices(batch["text"]):
+        for lo, hi, data, offsets in text_slices(batch["text"], SLICE_BYTES):
             data = lower_ascii(data)
             starts, ends, at = word_spans(data, offsets, b" \t" + PIECE_ENDS)
             owner = np.repeat(np.arange(hi - lo), np.diff(at))
@@ -146,15 +151,24 @@ def frequent_parts(texts: DataFrame, min_count: int) -> DataFrame:
 
 
 def text_automata(texts: DataFrame, parts: DataFrame) -> DataFrame:
-    """Automata of the phrases without a rare part, one for every SHARD_WORDS words, and the words on their paths."""
+    """(range, shard, words, arrays): automata of the phrases without a rare part, one for every SHARD_WORDS words.
+
+    Each is cut into ranges of the first two words. `words` holds the words on
+    its paths, in one row of each automaton.
+    """
     frequent = membership_filter(parts, "part")
+    bits = (4 * texts.rdd.getNumPartitions()).bit_length()
 
-    def built(held: list[list[np.ndarray]], names: dict[int, tuple[str, str]]) -> pa.RecordBatch:
+    def built(held: list[list[np.ndarray]], names: dict[int, tuple[str, str]]) -> Iterator[pa.RecordBatch]:
         first, second, third = (np.concatenate(a) for a in zip(*held))
-        columns = {"words": pa.array([[{"word": w, "lang": lang, "text": t} for w, (lang, t) in names.items()]],
-                                     pa.list_(pa.struct([("word", pa.int64()), ("lang", pa.string()), ("text", pa.string())]))),
-                   **_stored(automaton(first, second, third, np.ones(len(first), np.int64)))}
-        return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+        whole = automaton(first, second, third, np.ones(len(first), np.int64))
+        shard = int.from_bytes(os.urandom(7), "little")
+        yield _row(0, shard, [x[:0] for x in whole], [{"word": w, "lang": lang, "text": t} for w, (lang, t) in names.items()])
+        edges = np.searchsorted(pair_hash(*whole[:2]) >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64)).tolist()
+        thirds = np.concatenate([[0], np.cumsum(whole[3])])
+        for number, (lo, hi) in enumerate(zip(edges, edges[1:])):
+            if lo < hi:
+                yield _row(number, shard, [x[lo:hi] for x in whole[:4]] + [x[thirds[lo]:thirds[hi]] for x in whole[4:]])
 
     def build(batches):
         held, names, n = [], {}, 0
@@ -172,13 +186,12 @@ def text_automata(texts: DataFrame, parts: DataFrame) -> DataFrame:
                     names[word] = langs[owner[i]], data[starts[i]:ends[i]].tobytes().decode()
             n += len(words)
             if n >= SHARD_WORDS:
-                yield built(held, names)
+                yield from built(held, names)
                 held, names, n = [], {}, 0
         if held:
-            yield built(held, names)
+            yield from built(held, names)
 
-    return written(texts.mapInArrow(build, f"words array<struct<word:long,lang:string,text:string>>, {AUTOMATON}")
-                   .withColumn("shard", F.monotonically_increasing_id()), "phrase-automata")
+    return written(texts.mapInArrow(build, AUTOMATON), "phrase-automata")
 
 
 def united(automata: DataFrame) -> DataFrame:
@@ -187,21 +200,6 @@ def united(automata: DataFrame) -> DataFrame:
     A few thousand automata meet in rounds of FAN_IN at a time, so that even
     the paths after a very common pair never come to one task all at once.
     """
-    size = automata.agg(F.count("*").alias("shards"), F.sum(F.octet_length("first") + F.octet_length("third")).alias("bytes")).first()
-    bits = ((size.bytes or 0) // (8 * RANGE_PATHS)).bit_length()
-
-    def cut(batches):
-        for batch in batches:
-            for row in range(batch.num_rows):
-                arrays = _loaded(batch, row)
-                numbers = (pair_hash(*arrays[:2]) >> np.uint64(1)) >> np.uint64(63 - bits)
-                edges = np.searchsorted(numbers, np.arange(2**bits + 1, dtype=np.uint64)).tolist()
-                thirds = np.concatenate([[0], np.cumsum(arrays[3])])
-                for number, (lo, hi) in enumerate(zip(edges, edges[1:])):
-                    if lo < hi:
-                        part = [x[lo:hi] for x in arrays[:4]] + [x[thirds[lo]:thirds[hi]] for x in arrays[4:]]
-                        yield _row(number, batch["shard"][row].as_py(), part)
-
     def unite(batches):
         at, held, n = None, [], 0
         for batch in batches:
@@ -219,16 +217,12 @@ def united(automata: DataFrame) -> DataFrame:
         if held:
             yield _row(*at, automaton(*(np.concatenate(x) for x in zip(*held))))
 
-    def _row(number, shard, arrays):
-        columns = {"range": pa.array([number], pa.int32()), "shard": pa.array([shard], pa.int64()), **_stored(arrays)}
-        return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
-
-    schema, shards = f"range int, shard long, {AUTOMATON}", size.shards
-    pieces = automata.select("shard", *ARRAYS).mapInArrow(cut, schema)
+    pieces = automata.where("words is null")
+    shards, ranges = automata.where("words is not null").count(), automata.select("range").distinct().count()
     while shards > 1:
         shards = -(-shards // FAN_IN)
-        pieces = (pieces.withColumn("shard", F.pmod(F.xxhash64("shard"), F.lit(shards))).repartition(shards << bits, "range", "shard")
-                  .sortWithinPartitions("range", "shard").mapInArrow(unite, schema))
+        pieces = (pieces.withColumn("shard", F.pmod(F.xxhash64("shard"), F.lit(shards))).repartition(shards * ranges, "range", "shard")
+                  .sortWithinPartitions("range", "shard").mapInArrow(unite, AUTOMATON))
     return pieces
 
 
