@@ -91,15 +91,18 @@ def _slices(batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, n
             words = mix(span_hashes(byte_symbols(data), starts, ends) + salt[owner])
             piece = np.searchsorted(np.flatnonzero(ends_piece[data]), starts) + owner
             yield batch.slice(lo, hi - lo), data, starts, ends, owner, words, np.append(np.diff(piece) == 0, False)[: len(words)]
+        # Workers live on: what a large batch took goes back at once.
+        pa.default_memory_pool().release_unused()
 
 
 def frequent_parts(texts: DataFrame, min_count: int) -> DataFrame:
     """(part, n): hashes of all words and pairs with min_count occurrences, and of languages with so many words.
 
     Tasks exchange sorted arrays of hashes and counts, cut by range of the
-    hash; there are as many ranges as the input has stretches to read, times four.
+    hash; several ranges, picked by chance, make a task.
     """
-    ranges = 4 * texts.rdd.getNumPartitions()
+    tasks = 4 * texts.rdd.getNumPartitions()
+    ranges = 4 * tasks
 
     def add(parts, counts):
         parts, counts = np.concatenate(parts), np.concatenate(counts)
@@ -110,9 +113,10 @@ def frequent_parts(texts: DataFrame, min_count: int) -> DataFrame:
     def shared(parts, counts):
         parts, counts = add(parts, counts)
         edges = np.searchsorted(parts >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64) * np.uint64(2**32) // np.uint64(ranges))
-        cuts = list(zip(edges[:-1].tolist(), edges[1:].tolist()))
+        filled = np.flatnonzero(np.diff(edges))
+        cuts = list(zip(edges[filled].tolist(), edges[filled + 1].tolist()))
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(ranges, dtype=np.int32)), pa.array([parts[a:b].tobytes() for a, b in cuts], pa.binary()),
+            [pa.array(filled.astype(np.int32)), pa.array([parts[a:b].tobytes() for a, b in cuts], pa.binary()),
              pa.array([counts[a:b].tobytes() for a, b in cuts], pa.binary())], ["range", "parts", "counts"])
 
     def count(batches):
@@ -146,7 +150,7 @@ def frequent_parts(texts: DataFrame, min_count: int) -> DataFrame:
         parts, n = add(*zip(*held))
         return pa.RecordBatch.from_arrays([pa.array(parts[n >= min_count].view(np.int64)), pa.array(n[n >= min_count])], ["part", "n"])
 
-    return written(texts.mapInArrow(count, "range int, parts binary, counts binary").repartition(ranges, "range")
+    return written(texts.mapInArrow(count, "range int, parts binary, counts binary").repartition(tasks, "range")
                    .sortWithinPartitions("range").mapInArrow(total, "part long, n long"), "phrase-parts")
 
 
