@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from playmart.config import LIKE, PLAY, SKIP, WINDOW_DURATION
 from playmart.functions import event_instant, utc_date
@@ -22,17 +23,28 @@ WINDOW_COUNT_COLUMNS = (
 )
 
 
+def message_objects(messages: DataFrame) -> DataFrame:
+    """The messages with `event`: the typed fields of `value`, NULL unless it is exactly one JSON object.
+
+    Spark's JSON reader stops after the first value and ignores what follows,
+    so the text is read inside an object that must be complete to its end.
+    """
+    wrapped = F.concat(F.lit('{"held":['), "value", F.lit('],"end":1}'))
+    schema = StructType([StructField("held", ArrayType(PLAY_EVENT)), StructField("end", IntegerType())])
+    # As a generator the text is parsed once, however often its fields are used.
+    read = messages.select("*", F.inline(F.array(F.from_json(wrapped, schema, {"allowSingleQuotes": "false"}))))
+    return read.withColumn("event", F.when((F.col("end") == 1) & (F.size("held") == 1), F.col("held")[0])).drop("held", "end")
+
+
 def parse_events(messages: DataFrame) -> DataFrame:
     """Typed event rows from raw messages; works on batch and streaming input.
 
     The JSON body is read with the declared event schema: fields by name,
-    extra fields ignored, a wrong-typed field NULL. Messages whose `ts` is not
-    a readable instant (truncated JSON, missing, '' or junk) are dropped.
+    extra fields ignored, a wrong-typed field NULL. Messages that aren't one
+    complete JSON object, or whose `ts` is not a readable instant (missing, ''
+    or junk), are dropped.
     """
-    body = F.from_json(F.col("value"), PLAY_EVENT)
-    parsed = messages.select(
-        *[c for c in messages.columns if c != "value"], body.alias("_event")
-    ).select(*[c for c in messages.columns if c != "value"], "_event.*")
+    parsed = message_objects(messages).select(*[c for c in messages.columns if c != "value"], "event.*")
     return parsed.withColumn("event_ts", event_instant("ts")).filter(F.col("event_ts").isNotNull())
 
 

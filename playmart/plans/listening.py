@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions import event_instant, utc_date
-from playmart.plans.events import MESSAGE_KEY, parse_distinct_messages
-from playmart.sources.schemas import PLAY_EVENT
+from playmart.plans.events import MESSAGE_KEY, message_objects, parse_distinct_messages
 
 
 def monday(date: Column) -> Column:
@@ -135,11 +134,11 @@ def ingestion_latency(messages: DataFrame, late_minutes: int = 10) -> DataFrame:
 def rejected_play_messages(messages: DataFrame) -> DataFrame:
     """Messages that parsing drops, once each, with the first reason that applies:
     'malformed' (no complete JSON object), 'missing_ts' or 'unreadable_ts'."""
-    readable = event_instant(F.from_json("value", PLAY_EVENT)["ts"])
-    ts = F.get_json_object("value", "$.ts")
+    ts = F.col("event.ts")
     reason = (
-        F.when(F.json_object_keys("value").isNull(), "malformed")
+        F.when(F.col("event").isNull(), "malformed")
         .when(ts.isNull() | (ts == ""), "missing_ts")
         .otherwise("unreadable_ts")
     )
-    return messages.filter(readable.isNull()).select(*MESSAGE_KEY, "value", reason.alias("reason")).dropDuplicates(list(MESSAGE_KEY))
+    rejected = message_objects(messages).filter(event_instant(ts).isNull())
+    return rejected.select(*MESSAGE_KEY, "value", reason.alias("reason")).dropDuplicates(list(MESSAGE_KEY))

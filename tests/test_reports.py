@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from conftest import data_dir, multiset
-from playmart.plans import features, listening, report_jobs, report_sql
+from playmart.plans import events, features, listening, report_jobs, report_sql
 from playmart.sources.schemas import PLAY_MESSAGES
 from test_reference_sql import duck
 
@@ -58,3 +58,18 @@ def test_event_features_ignore_days_outside_the_month(spark):
         [("a", None, *[0.5] * 9, 1, 70), (None, None, *[0.5] * 9, 1, 0)], f"track_id string, genre string, {audio}, duration_ms int, popularity int")
     got = {r.track_id: (r.rolling_30d_plays, r.popularity_label) for r in features.event_feature_store(tracks, daily, day).collect()}
     assert got == {"a": (6, 1), None: (0, 0)}
+
+
+def test_a_message_is_exactly_one_json_object(spark):
+    """Made-up texts: every message is either parsed or set aside with its reason."""
+    good = '{"event_id":"a","ts":"2026-01-01T00:00:00Z","duration_played":"5","more":[1]}'
+    texts = {good: None, f"  {good}\n": None, good + " junk": "malformed", good + good: "malformed", f"{good},{good}": "malformed",
+             good + "]": "malformed", good.replace('"', "'"): "malformed", f"[{good}]": "malformed", good[:-1]: "malformed", "": "malformed",
+             "null": "malformed", "5": "malformed", None: "malformed", "{}": "missing_ts", '{"ts":""}': "missing_ts", '{"ts":"junk"}': "unreadable_ts",
+             '{"ts":""} x': "malformed"}
+    rows = [(i, 0, T0, None, text, "plays") for i, text in enumerate(texts)]
+    messages = spark.createDataFrame(rows, PLAY_MESSAGES)
+    parsed = {r["kafka_offset"]: r for r in events.parse_play_messages(messages).collect()}
+    aside = {r["kafka_offset"]: (r["value"], r["reason"]) for r in listening.rejected_play_messages(messages).collect()}
+    assert set(parsed) == {0, 1} and parsed[0]["event_id"] == "a" and parsed[0]["duration_played"] is None
+    assert aside == {i: (text, reason) for i, (text, reason) in enumerate(texts.items()) if reason}
