@@ -79,7 +79,7 @@ def _loaded(batch: pa.RecordBatch, row: int) -> list[np.ndarray]:
     return [np.frombuffer(batch[name][row].as_buffer(), t) for name, t in ARRAYS.items()]
 
 
-def _slices(batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _slices(batches) -> Iterator[tuple]:
     """Runs of texts with their bytes and words: (rows, bytes, starts, ends, owners, hashes, whether the next word is in the same piece)."""
     ends_piece = np.isin(np.arange(256), list(PIECE_ENDS))
     for batch in batches:
