@@ -15,7 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType
 
@@ -177,10 +178,16 @@ def disclosing_words(docs: DataFrame, found: DataFrame, texts: DataFrame, values
                        .where(F.col("places") >= MIN_SURROUNDINGS).drop("places"), "words-with-values")
     names = found.groupBy("text_hash").count()
     n = F.lit(float(names.count()))
-    # A value that every text holds tells nothing.
-    information = F.log2(F.col("both") * n / (F.col("value_docs") * F.col("word_docs"))) / F.nullif(F.log2(n / F.col("value_docs")), F.lit(0.0))
-    return (together.join(word_texts(docs, together, names.where("count > 1")), "word").join(values, "value")
-            .withColumn("disclosure", information).where(F.col("disclosure") >= GENERALISE_FROM)
+
+    def information(word_docs: str) -> Column:
+        # A value that every text holds tells nothing.
+        return F.log2(F.col("both") * n / (F.col("value_docs") * F.col(word_docs))) / F.nullif(F.log2(n / F.col("value_docs")), F.lit(0.0))
+
+    # The texts at hand alone show most words to be too common, and more texts only lower the information.
+    rare = written(together.join(counted_words(texts.select("text")).withColumnRenamed("n", "seen"), "word").join(values, "value")
+                   .where(information("seen") >= GENERALISE_FROM).drop("seen"), "rare-words-with-values")
+    return (rare.join(word_texts(docs, rare, names.where("count > 1")), "word")
+            .withColumn("disclosure", information("word_docs")).where(F.col("disclosure") >= GENERALISE_FROM)
             .select("value", "word", "disclosure"))
 
 
@@ -204,6 +211,22 @@ def word_places(texts: DataFrame, words: DataFrame) -> DataFrame:
     return texts.mapInArrow(find, "text_hash long, value long, word long, start int, end int")
 
 
+def counted_words(texts: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
+    """(word, n): texts with each word, or with each of the words that may be in the filter `wanted`."""
+    def count(batches):
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch.column(0)):
+                data = lower_ascii(data)
+                starts, ends, words = word_spans(data, offsets, NOT_ALPHANUMERIC)
+                hashes = span_hashes(byte_symbols(data), starts, ends)
+                near = np.arange(len(hashes)) if wanted is None else np.flatnonzero(perhaps_in(wanted.value, hashes))
+                pairs = np.unique(np.stack([hashes[near], np.searchsorted(words, near, "right").astype(np.uint64)], 1), axis=0)
+                terms, n = np.unique(pairs[:, 0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], ["word", "n"])
+
+    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def word_texts(docs: DataFrame, words: DataFrame, copied: DataFrame) -> DataFrame:
     """(word, word_docs): distinct texts with each of the words; `copied` holds the text_hash of repeated texts."""
     wanted, repeated = membership_filter(words, "word", bits=24), membership_filter(copied, "text_hash")
@@ -216,23 +239,12 @@ def word_texts(docs: DataFrame, words: DataFrame, copied: DataFrame) -> DataFram
         for batch in batches:
             yield batch.filter(pa.array(perhaps_in(repeated.value, batch.column(0).to_numpy())))
 
-    def count(batches):
-        for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0)):
-                data = lower_ascii(data)
-                starts, ends, words = word_spans(data, offsets, NOT_ALPHANUMERIC)
-                hashes = span_hashes(byte_symbols(data), starts, ends)
-                near = np.flatnonzero(perhaps_in(wanted.value, hashes))
-                pairs = np.unique(np.stack([hashes[near], np.searchsorted(words, near, "right").astype(np.uint64)], 1), axis=0)
-                terms, n = np.unique(pairs[:, 0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], ["word", "n"])
-
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     named = docs.select(F.xxhash64(text).alias("text_hash"), text.alias("text"))
     # Only texts that may have copies are shuffled.
     texts = named.mapInArrow(single, named.schema).unionByName(
         named.mapInArrow(perhaps_copied, named.schema).dropDuplicates(["text_hash"]))
-    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("word_docs"))
+    return counted_words(texts.select("text"), wanted).withColumnRenamed("n", "word_docs")
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
