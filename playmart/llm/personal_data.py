@@ -27,6 +27,7 @@ KINDS = ("email", "ip", "card", "phone")
 REACH = 60  # characters on either side of a value that tell its surroundings apart
 PAIRS = 1 << 20  # of values and words handed on at once
 MIN_SURROUNDINGS = 3
+FIRST_LOOK = 8  # one text in so many is counted first, to leave out common words
 GENERALISE_FROM, REMOVE_FROM = 0.85, 0.95
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -183,10 +184,13 @@ def disclosing_words(docs: DataFrame, found: DataFrame, texts: DataFrame, values
         # A value that every text holds tells nothing.
         return F.log2(F.col("both") * n / (F.col("value_docs") * F.col(word_docs))) / F.nullif(F.log2(n / F.col("value_docs")), F.lit(0.0))
 
-    # The texts at hand alone show most words to be too common, and more texts only lower the information.
-    rare = written(together.join(counted_words(texts.select("text")).withColumnRenamed("n", "seen"), "word").join(values, "value")
-                   .where(information("seen") >= GENERALISE_FROM).drop("seen"), "rare-words-with-values")
-    return (rare.join(word_texts(docs, rare, names.where("count > 1")), "word")
+    # A part of the texts shows most words to be too common already, and further texts only lower the information.
+    copied, name = names.where("count > 1"), F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    part = counted_words(distinct_texts(docs.where(F.pmod(name, F.lit(FIRST_LOOK)) == 0), copied))
+    rare = written(together.join(part.withColumnRenamed("n", "seen"), "word", "left").join(values, "value")
+                   .where(F.col("seen").isNull() | (information("seen") >= GENERALISE_FROM)).drop("seen"), "rare-words-with-values")
+    word_docs = counted_words(distinct_texts(docs, copied), membership_filter(rare, "word", bits=24)).withColumnRenamed("n", "word_docs")
+    return (rare.join(word_docs, "word")
             .withColumn("disclosure", information("word_docs")).where(F.col("disclosure") >= GENERALISE_FROM)
             .select("value", "word", "disclosure"))
 
@@ -227,9 +231,9 @@ def counted_words(texts: DataFrame, wanted: Broadcast | None = None) -> DataFram
     return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def word_texts(docs: DataFrame, words: DataFrame, copied: DataFrame) -> DataFrame:
-    """(word, word_docs): distinct texts with each of the words; `copied` holds the text_hash of repeated texts."""
-    wanted, repeated = membership_filter(words, "word", bits=24), membership_filter(copied, "text_hash")
+def distinct_texts(docs: DataFrame, copied: DataFrame) -> DataFrame:
+    """(text): each text of docs once; `copied` holds the text_hash of repeated texts."""
+    repeated = membership_filter(copied, "text_hash")
 
     def single(batches):
         for batch in batches:
@@ -242,9 +246,8 @@ def word_texts(docs: DataFrame, words: DataFrame, copied: DataFrame) -> DataFram
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     named = docs.select(F.xxhash64(text).alias("text_hash"), text.alias("text"))
     # Only texts that may have copies are shuffled.
-    texts = named.mapInArrow(single, named.schema).unionByName(
-        named.mapInArrow(perhaps_copied, named.schema).dropDuplicates(["text_hash"]))
-    return counted_words(texts.select("text"), wanted).withColumnRenamed("n", "word_docs")
+    return named.mapInArrow(single, named.schema).unionByName(
+        named.mapInArrow(perhaps_copied, named.schema).dropDuplicates(["text_hash"])).select("text")
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
