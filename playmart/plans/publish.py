@@ -19,7 +19,7 @@ from playmart.plans.jobs import Models
 from playmart.quality.rules import gate_passes, validate
 from playmart.quality.suites import marts_fact_suite, raw_tracks_suite, staging_tracks_suite
 from playmart.sources import loader
-from playmart.sources.layers import materialize, read_layer
+from playmart.sources.layers import bucket_count, materialize, read_layer
 from playmart.sources.schemas import BATCH_SOURCES
 from playmart.sources.swapped import read_current, replace_table
 from playmart.sources.tables import Sources, table_path
@@ -110,13 +110,15 @@ def catalog_layer(base: str, layer: str) -> str:
 TRACK_BUCKETED = ("dim_track", "fact_streams")
 
 
-def build_marts(spark: SparkSession, enriched: DataFrame, src: Sources, base: str, buckets: int = 64) -> list[tuple[str, str, int]]:
+def build_marts(spark: SparkSession, enriched: DataFrame, src: Sources, base: str, buckets: int | None = None) -> list[tuple[str, str, int]]:
     """Publish the staging views and write the marts; returns (layer, table, rows).
 
     The dimension and the fact are separate writes, each with its own chart
     match. `dim_track` and `fact_streams` are catalog tables bucketed by
-    track_id.
+    track_id, into as many buckets as the number of enriched tracks asks for
+    unless `buckets` is given.
     """
+    buckets = buckets or bucket_count(enriched.count())  # from the footers of the staged table
     staged_chart = staging.staged_chart_entries(src.chart_entries)
     staged_genre = staging.staged_genre_tracks(src.genre_tracks)
     staging.stg_tracks(enriched).createOrReplaceTempView("stg_tracks_enriched")

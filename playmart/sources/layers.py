@@ -9,6 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+ROWS_PER_BUCKET = 500_000  # of a mart: files of roughly 50 to 100 MB
+
+
+def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Buckets for a table of `rows` rows, so that its files stay near one size as it grows.
+
+    Always a power of two: Spark joins tables of different powers by reading
+    several buckets as one, so a mart that has grown still needs no shuffle.
+    """
+    return 1 << max(0, -(-rows // rows_per_bucket) - 1).bit_length()
+
+
 def materialize(
     df: DataFrame,
     layer: str,
@@ -16,7 +28,7 @@ def materialize(
     kind: str = "table",
     path: str | None = None,
     bucket_by: str | None = None,
-    buckets: int = 64,
+    buckets: int | None = None,
     database_location: str | None = None,
 ) -> str:
     """Publish `df` as `layer.name`; returns the name it is reachable under.
@@ -26,6 +38,8 @@ def materialize(
     creating the database if needed. `bucket_by` hash-buckets and sorts the
     table by that column: two tables bucketed alike on a join key are joined
     later without a shuffle, read through the catalog (`read_layer`).
+    Without `buckets` their number follows from the rows of `df`, which are
+    counted first.
     `database_location` places a newly created database's folder.
     """
     spark = df.sparkSession
@@ -38,6 +52,7 @@ def materialize(
     location = f" LOCATION '{database_location}'" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`{location}")
     if bucket_by:
+        buckets = buckets or bucket_count(df.count())
         df = df.repartition(buckets, bucket_by)  # one task, and so one file, per bucket
     writer = df.write.mode("overwrite").format("parquet")
     if bucket_by:

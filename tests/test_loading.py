@@ -1,13 +1,18 @@
 """Raw loading and the hourly batch."""
 
+import contextlib
+import io
 import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir, multiset
 from playmart.plans import publish
+from playmart.session import RECOMMENDED
 from playmart.sources import loader
+from playmart.sources.layers import bucket_count, materialize, read_layer
 from playmart.sources.schemas import BATCH_SOURCES
 from playmart.sources.csv_records import read_csv
 from playmart.sources.swapped import read_current, replace_table
@@ -65,8 +70,6 @@ def test_hourly_refresh_runs_every_step(spark):
 
 
 def test_materialize_view_and_table(spark, tmp_path):
-    from playmart.sources.layers import materialize, read_layer
-
     df = spark.range(3)
     assert materialize(df, "staging", "numbers", kind="view") == "staging__numbers"
     assert read_layer(spark, "staging", "numbers").count() == 3
@@ -157,3 +160,26 @@ def test_guarded_load_sets_rows_aside(spark):
         if bad:
             expected.append((r["id"], r["name"], ",".join(bad)))
     assert multiset(aside.collect()) == multiset(expected) and 0 < len(expected) < len(rows)
+
+
+def test_bucket_count_follows_the_rows():
+    assert [bucket_count(n, 100) for n in (0, 1, 100, 101, 200, 201, 400, 401, 40_000)] == [1, 1, 1, 2, 2, 4, 4, 8, 512]
+
+
+def test_marts_of_different_sizes_join_without_a_shuffle(spark, tmp_path):
+    for name, rows, buckets in (("small_side", 100, 2), ("grown_side", 1000, 8)):
+        df = spark.range(rows).select(F.concat(F.lit("t"), "id").alias("track_id"), F.col("id").alias(name))
+        materialize(df, "marts", name, path=str(tmp_path / name), bucket_by="track_id", buckets=buckets)
+    merging = "spark.sql.bucketing.coalesceBucketsInJoin.enabled"
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", merging: RECOMMENDED[merging]}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = read_layer(spark, "marts", "small_side").join(read_layer(spark, "marts", "grown_side"), "track_id")
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            joined.explain()
+        assert joined.count() == 100 and "SortMergeJoin" in plan.getvalue() and "Exchange" not in plan.getvalue()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

@@ -127,3 +127,23 @@ def test_reports_on_the_latest_models(spark):
     for r in matrix:
         shares[r["true_genre"]] = shares.get(r["true_genre"], 0) + r["share"]
     assert all(math.isclose(s, 1) for s in shares.values())
+
+
+def test_trees_that_learned_noise_add_nothing(spark):
+    rng = random.Random(5)
+    noise = spark.createDataFrame([(rng.random(), float(rng.random() < 0.1)) for _ in range(2000)], "tree_prediction double, label double")
+    assert training.trusted_slope(noise)[0] < 0.05
+    right = noise.withColumn("label", 0.5 * F.col("tree_prediction") + 0.25)
+    slope, centre = training.trusted_slope(right)
+    assert math.isclose(slope, 0.5, abs_tol=1e-6) and 0.45 < centre < 0.55
+    assert training.trusted_slope(right.withColumn("label", -F.col("label")))[0] == 0
+    assert training.trusted_slope(right.limit(0)) == (0.0, 0.0)
+
+
+def test_a_forest_of_many_rare_genres_keeps_to_the_common_one(spark):
+    # Made-up rows without any signal: half are pop, the rest are spread over 60 genres.
+    features = feature_rows(spark, 800).withColumn(
+        "genre", F.when(F.xxhash64("track_id") % 2 == 0, "pop").otherwise(F.concat(F.lit("rare "), F.pmod(F.xxhash64("track_id", F.lit(1)), F.lit(60)))))
+    t = training.train_genre(features, num_trees=20)
+    common = t.test.agg(F.avg((F.col("genre") == "pop").cast("int"))).first()[0]
+    assert t.metrics.first().accuracy >= common - 0.02 and t.params["minWeightFractionPerNode"] > 0
