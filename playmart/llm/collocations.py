@@ -32,7 +32,11 @@ TOP = 2000
 SHARD_WORDS = 1 << 19  # words of text for one automaton
 SLICE_BYTES = 1 << 19
 RANGE_PATHS = 1 << 20  # paths kept apart while they are united
-FAN_IN = 1024  # automata united at once
+FAN_IN = 4096  # automata united at once
+# Texts of one automaton are cut into at most 2**RANGE_BITS ranges. Each range is a
+# row of the exchange, so its rows grow with the texts and not with their square.
+RANGE_BITS = 10
+HELD_PARTS = 1 << 22  # counts kept apart while they are added up
 
 # An automaton as flat arrays: pairs of first words in the order of their hash,
 # each with its count and the number of third words after it; then those words
@@ -69,9 +73,12 @@ def paths(arrays: list[np.ndarray]) -> list[np.ndarray]:
             np.concatenate([np.zeros(len(first), np.uint64), third]), np.concatenate([n, third_n])]
 
 
-def _row(number: int, shard: int, arrays: list[np.ndarray], words: list | None = None) -> pa.RecordBatch:
-    columns = {"range": pa.array([number], pa.int32()), "shard": pa.array([shard], pa.int64()), "words": pa.array([words], WORDS),
-               **{name: pa.array([a.astype(t).tobytes()], pa.binary()) for (name, t), a in zip(ARRAYS.items(), arrays)}}
+def _rows(ranges: list[int], shard: int, pieces: list[list[np.ndarray]], words: list | None = None) -> pa.RecordBatch:
+    """One row for each piece of an automaton, all in one batch; `words` goes to the first."""
+    columns = {"range": pa.array(ranges, pa.int32()), "shard": pa.array([shard] * len(ranges), pa.int64()),
+               "words": pa.array([words] + [None] * (len(ranges) - 1), WORDS),
+               **{name: pa.array([a.astype(t, copy=False).tobytes() for a in column], pa.binary())
+                  for (name, t), column in zip(ARRAYS.items(), zip(*pieces))}}
     return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
@@ -101,8 +108,8 @@ def frequent_parts(texts: DataFrame, min_count: int) -> DataFrame:
     Tasks exchange sorted arrays of hashes and counts, cut by range of the
     hash; several ranges, picked by chance, make a task.
     """
-    tasks = 4 * texts.rdd.getNumPartitions()
-    ranges = 4 * tasks
+    ranges = min(16 * texts.rdd.getNumPartitions(), 1 << RANGE_BITS)
+    tasks = -(-ranges // 4)
 
     def add(parts, counts):
         parts, counts = np.concatenate(parts), np.concatenate(counts)
@@ -134,15 +141,20 @@ def frequent_parts(texts: DataFrame, min_count: int) -> DataFrame:
             yield shared(*zip(*held))
 
     def total(batches):
-        at, held = None, []
+        at, held, n, limit = None, [], 0, HELD_PARTS
         for batch in batches:
             for row, number in enumerate(batch["range"].to_pylist()):
                 if number != at and held:
                     yield frequent(held)
-                    held = []
+                    held, n, limit = [], 0, HELD_PARTS
                 at = number
                 held.append((np.frombuffer(batch["parts"][row].as_buffer(), np.uint64),
                              np.frombuffer(batch["counts"][row].as_buffer(), np.int64)))
+                n += len(held[-1][0])
+                if n > limit:
+                    held = [add(*zip(*held))]
+                    n = len(held[0][0])
+                    limit = 2 * n + HELD_PARTS
         if held:
             yield frequent(held)
 
@@ -161,18 +173,20 @@ def text_automata(texts: DataFrame, parts: DataFrame) -> DataFrame:
     its paths, in one row of each automaton.
     """
     frequent = membership_filter(parts, "part")
-    bits = (4 * texts.rdd.getNumPartitions()).bit_length()
+    bits = min((4 * texts.rdd.getNumPartitions()).bit_length(), RANGE_BITS)
 
     def built(held: list[list[np.ndarray]], names: dict[int, tuple[str, str]]) -> Iterator[pa.RecordBatch]:
         first, second, third = (np.concatenate(a) for a in zip(*held))
         whole = automaton(first, second, third, np.ones(len(first), np.int64))
         shard = int.from_bytes(os.urandom(7), "little")
-        yield _row(0, shard, [x[:0] for x in whole], [{"word": w, "lang": lang, "text": t} for w, (lang, t) in names.items()])
+        ranges, pieces = [0], [[x[:0] for x in whole]]
         edges = np.searchsorted(pair_hash(*whole[:2]) >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64)).tolist()
         thirds = np.concatenate([[0], np.cumsum(whole[3])])
         for number, (lo, hi) in enumerate(zip(edges, edges[1:])):
             if lo < hi:
-                yield _row(number, shard, [x[lo:hi] for x in whole[:4]] + [x[thirds[lo]:thirds[hi]] for x in whole[4:]])
+                ranges.append(number)
+                pieces.append([x[lo:hi] for x in whole[:4]] + [x[thirds[lo]:thirds[hi]] for x in whole[4:]])
+        yield _rows(ranges, shard, pieces, [{"word": w, "lang": lang, "text": t} for w, (lang, t) in names.items()])
 
     def build(batches):
         held, names, n = [], {}, 0
@@ -213,13 +227,13 @@ def united(automata: DataFrame) -> DataFrame:
                     held = [paths(one)]
                     n = len(held[0][0])
                     if key != at:
-                        yield _row(*at, one)
+                        yield _rows([at[0]], at[1], [one])
                         held, n = [], 0
                 at = key
                 held.append(paths(_loaded(batch, row)))
                 n += len(held[-1][0])
         if held:
-            yield _row(*at, automaton(*(np.concatenate(x) for x in zip(*held))))
+            yield _rows([at[0]], at[1], [automaton(*(np.concatenate(x) for x in zip(*held)))])
 
     pieces = automata.where("words is null")
     shards, ranges = automata.where("words is not null").count(), automata.select("range").distinct().count()

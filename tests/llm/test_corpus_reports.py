@@ -72,6 +72,16 @@ def test_automata_united_in_several_rounds(docs, monkeypatch):
     assert sorted(map(tuple, collocations.collocations(docs).collect())) == sorted(expected_phrases(made_up_documents(), 2000))
 
 
+def test_phrase_ranges_do_not_grow_with_partitions(docs, monkeypatch):
+    monkeypatch.setattr(collocations, "RANGE_BITS", 2)
+    monkeypatch.setattr(collocations, "HELD_PARTS", 40)
+    many = docs.repartition(20)
+    texts = many.select(F.lit("en").alias("lang"), F.lit(1).cast("long").alias("salt"), "text")
+    automata = collocations.text_automata(texts, collocations.frequent_parts(texts, 1))
+    assert 1 < automata.select("range").distinct().count() <= 4
+    assert sorted(map(tuple, collocations.collocations(many).collect())) == sorted(expected_phrases(made_up_documents(), 2000))
+
+
 def test_scores_beyond_64_bits(spark):
     a, left, right = 10**15, 10**15 + 7, 3 * 10**15 + 1
     row = spark.range(1).select(collocations.cut_score(*map(F.lit, (a, left, right)))).first()
