@@ -62,6 +62,13 @@ def test_classification_metrics_exact(spark):
     assert math.isclose(r.f1_weighted, (2 * (2 / 3) + 0.5 + 0) / 4)
 
 
+def test_training_reads_a_table_of_its_own(spark):
+    # Every task of every pass over the rows would report on all the steps behind them.
+    features = feature_rows(spark, 300).repartition(40)
+    for t in (training.train_popularity(features, max_iter=2),):
+        assert t.train.rdd.getNumPartitions() < 40 and t.test.inputFiles()
+
+
 def test_popularity_model_beats_the_mean(spark):
     t = training.train_popularity(feature_rows(spark, 1500), max_iter=10)
     m = t.metrics.first()
