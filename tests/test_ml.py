@@ -62,10 +62,23 @@ def test_classification_metrics_exact(spark):
     assert math.isclose(r.f1_weighted, (2 * (2 / 3) + 0.5 + 0) / 4)
 
 
+def test_metrics_predict_every_row_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def guess(label):
+        calls.add(1)
+        return label
+
+    rows = spark.createDataFrame([("a",), ("b",), ("b",)], "label string")
+    assert classification_metrics(rows.withColumn("prediction", guess("label"))).first().accuracy == 1
+    assert calls.value == 3
+
+
 def test_training_reads_a_table_of_its_own(spark):
     # Every task of every pass over the rows would report on all the steps behind them.
     features = feature_rows(spark, 300).repartition(40)
-    for t in (training.train_popularity(features, max_iter=2),):
+    for t in (training.train_popularity(features, max_iter=2), training.train_genre(features, num_trees=2, max_depth=2)):
         assert t.train.rdd.getNumPartitions() < 40 and t.test.inputFiles()
 
 
