@@ -94,17 +94,20 @@ def fit(docs: DataFrame, labels: DataFrame) -> dict:
 
     def spread(batches):
         for batch in batches:
-            terms, toxic = [], []
             labels_of = batch.column(1).to_numpy(zero_copy_only=False)
-            for lo, hi, data, offsets in text_slices(batch.column(0)):
-                found = np.unique(np.stack([*map(lambda a: a.astype(np.uint64), reversed(term_hashes(data, offsets)))], 1), axis=0)
-                terms.append(found[:, 1])
-                toxic.append(labels_of[lo:hi][found[:, 0].astype(np.int64)])
-            if terms:
-                names, where = np.unique(np.concatenate(terms), return_inverse=True)
+            # Each slice is counted on its own, so a batch's terms never lie in memory together.
+            for lo, hi, data, offsets in text_slices(batch.column(0), 1 << 20):
+                terms, doc = term_hashes(data, offsets)
+                order = np.lexsort((doc, terms))
+                terms, doc = terms[order], doc[order]
+                new = np.ones(len(terms), bool)
+                new[1:] = terms[1:] != terms[:-1]
+                first = new.copy()  # of a term in a document
+                first[1:] |= doc[1:] != doc[:-1]
+                which = np.cumsum(new)[first] - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names.view(np.int64)), pa.array(np.bincount(where)),
-                     pa.array(np.bincount(where, np.concatenate(toxic) > 0).astype(np.int64))], ["term", "n", "toxic"])
+                    [pa.array(terms[new].view(np.int64)), pa.array(np.bincount(which)),
+                     pa.array(np.bincount(which, labels_of[lo:hi][doc[first]] > 0).astype(np.int64))], ["term", "n", "toxic"])
 
     totals = examples.agg(F.count("*").alias("n"), F.coalesce(F.sum((F.col("toxic") > 0).cast("long")), F.lit(0)).alias("toxic")).first()
     support = max(3, MIN_SUPPORT * totals.toxic)
