@@ -4,6 +4,8 @@
     days/     statistics of every date, one row each
     staged/   the new content of the dates that changed last
     journal/  which dates are to be read from `staged`, one line per step
+    waiting/  batches of a backlog, set aside until all of it is merged at once
+    merged/   number of the last of these batches that is in the table
 
 A batch is merged with the dates it touches only. Their new content goes to
 `staged`; one journal line, a single file, then makes it valid at once.
@@ -29,6 +31,7 @@ STORED = StructType([
     StructField("event_ts", TimestampType()), StructField("event_date", DateType())])
 DAYS = "events long, listeners long, first_event timestamp, last_event timestamp, event_date date"
 JOURNAL = "step long, dates array<string>"
+WAITING = StructType([f for f in STORED.fields if f.name != "event_date"])
 
 
 class EventStore:
@@ -38,6 +41,7 @@ class EventStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.target_bytes = target_mb << 20
+        self._set_aside: list[int] = []
 
     def _read(self, name: str, schema: StructType | str = STORED) -> DataFrame:
         """The files in one folder of the store; no rows while it doesn't exist."""
@@ -85,7 +89,8 @@ class EventStore:
         one that was landed under another date; both dates are then rewritten.
         """
         self.recover()
-        new = smallest_positions(parsed.where("event_id is not null").select(*POSITION, *[c for c in LANDED_COLUMNS if c != "event_id"]))
+        # Dealt by id first, so that the rows are sorted in small parts.
+        new = smallest_positions(parsed.where("event_id is not null").select(WAITING.names).repartition("event_id"))
         new = new.withColumn("event_date", utc_date("event_ts")).persist()
         stored = self._rows()
         elsewhere = (stored.select("event_id", "event_date").join(new.select("event_id", F.col("event_date").alias("new_date")), "event_id")
@@ -96,6 +101,30 @@ class EventStore:
             self._replace(dates, smallest_positions(stored.where(_on(dates)).unionByName(new)))
         new.unpersist()
 
+    def set_aside(self, parsed: DataFrame, batch: int) -> None:
+        """Keep a batch of parsed messages for merge_waiting(); the same batch again replaces itself."""
+        parsed.select(WAITING.names).write.mode("overwrite").parquet(f"{self.path}/waiting/batch={batch}")
+        self._set_aside.append(batch)
+
+    def merge_waiting(self) -> None:
+        """Merge the batches set aside, also by a run that died since: each date is rewritten once, however many they are."""
+        self.recover()
+        try:
+            merged = self.spark.read.schema("batch long").json(f"{self.path}/merged").agg(F.max("batch")).first()[0]
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            merged = None
+        waiting = self._read("waiting", StructType([*WAITING.fields, StructField("batch", LongType())]))
+        waiting = waiting if merged is None else waiting.where(F.col("batch") > merged)
+        last = waiting.agg(F.max("batch")).first()[0]
+        if last is not None:
+            self.merge(waiting)
+            self.spark.createDataFrame([(last,)], "batch long").coalesce(1).write.mode("append").json(f"{self.path}/merged")
+        for batch in self._set_aside:  # their rows are in the table now
+            self.spark.createDataFrame([], WAITING).write.mode("overwrite").parquet(f"{self.path}/waiting/batch={batch}")
+        self._set_aside = []
+
     def _replace(self, dates: list[str], rows: DataFrame) -> None:
         """Make `rows` the whole content of `dates`."""
         every = self.spark.createDataFrame([(d,) for d in dates], "event_date string").select(F.col("event_date").cast("date"))
@@ -114,7 +143,8 @@ class EventStore:
             F.greatest(F.lit(1), F.floor(F.sum("file_size") / self.target_bytes)).alias("files")).collect()
         files = F.create_map(*(F.lit(x) for r in sizes for x in (str(r["event_date"]), r["files"])))
         share = F.pmod(F.xxhash64("event_id"), files[F.col("event_date").cast("string")])
-        table = staged.repartition(sum(r["files"] for r in sizes), "event_date", share)
+        # More parts than files, so that few dates share one; a file is never split.
+        table = staged.repartition(4 * sum(r["files"] for r in sizes), "event_date", share)
         self._overwrite(table.sortWithinPartitions("event_date", "event_ts", "event_id"), "events")
         days = staged.groupBy("event_date").agg(
             F.count("event_id").alias("events"), F.count_distinct("user_id").alias("listeners"),
@@ -151,3 +181,14 @@ def start_merging(messages: DataFrame, store: EventStore, checkpoint: str, trigg
               .option("checkpointLocation", checkpoint).queryName("merge_play_events"))
     writer = writer.trigger(processingTime=trigger_interval) if trigger_interval else writer.trigger(availableNow=True)
     return writer.start()
+
+
+def merge_backlog(messages: DataFrame, store: EventStore, checkpoint: str) -> None:
+    """Take the messages that are there now in batches of the source's size, then merge them all at once.
+
+    `checkpoint` lets a later run go on where this one stopped.
+    """
+    writer = (parse_events(messages).writeStream.foreachBatch(store.set_aside)
+              .option("checkpointLocation", checkpoint).queryName("set_play_events_aside"))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    store.merge_waiting()

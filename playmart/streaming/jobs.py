@@ -13,7 +13,7 @@ from playmart.config import STREAM_LAYOUT_VERSION
 from playmart.sources.messages import encode_events, message_stream, write_messages
 from playmart.sources.tables import table_path
 from playmart.streaming import landing, monitor, windowed
-from playmart.streaming.event_store import EventStore, start_merging
+from playmart.streaming.event_store import EventStore, merge_backlog
 from playmart.workspace import layer_path, workspace
 
 
@@ -70,7 +70,7 @@ def _merged_events(spark: SparkSession, source_root: str, target_mb: int = 128,
     store = EventStore(spark, path, target_mb)
     store.recover()
     messages = message_stream(spark, table_path(source_root, "play_messages"), max_mb_per_trigger=batch_mb)
-    start_merging(messages, store, checkpoint).awaitTermination()
+    merge_backlog(messages, store, checkpoint)
     return store
 
 

@@ -11,7 +11,7 @@ from conftest import data_dir, multiset
 from playmart.sources.messages import message_stream
 from playmart.sources.schemas import PLAY_MESSAGES
 from playmart.streaming import jobs, monitor
-from playmart.streaming.event_store import EventStore, start_merging
+from playmart.streaming.event_store import EventStore, merge_backlog, start_merging
 
 START = dt.datetime(2026, 1, 1, 12)
 
@@ -83,6 +83,22 @@ def test_a_run_that_dies_halfway_is_completed(spark, tmp_path, after, monkeypatc
     assert reader._read("events").where("event_id is not null").count() == 50
 
 
+def test_a_backlog_of_many_batches_rewrites_each_date_once(spark, tmp_path):
+    for i, name in enumerate("abc"):
+        add_file(spark, tmp_path, name, [message(10 * i + k, k % 2, f"e{8 * i + k}") for k in range(10)])
+    store = EventStore(spark, f"{tmp_path}/store")
+    for _ in range(2):  # the second run finds nothing new and writes nothing
+        merge_backlog(message_stream(spark, f"{tmp_path}/in", max_files_per_trigger=1), store, f"{tmp_path}/checkpoint")
+        assert spark.read.json(f"{tmp_path}/store/journal").count() == 2
+        assert {(r["event_id"], r["event_ts"].day) for r in store.events().collect()} == {(f"e{i}", 1 + i % 2) for i in range(26)}
+        assert spark.read.parquet(f"{tmp_path}/store/waiting").count() == 0
+    # Batches that a lost run left behind are merged by the next one.
+    from playmart.plans.events import parse_events
+    store.set_aside(parse_events(spark.createDataFrame([message(99, 1, "late")], PLAY_MESSAGES)), 7)
+    EventStore(spark, f"{tmp_path}/store").merge_waiting()
+    assert store.events().count() == 27
+
+
 def test_large_dates_get_several_files(spark, tmp_path):
     rows = [message(i, i // 30_000, f"{i * 7919 % 10**9:032d}{i}") for i in range(31_000)]
     add_file(spark, tmp_path, "a", rows)
