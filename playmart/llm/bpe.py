@@ -27,9 +27,11 @@ from playmart.llm.kernels import text_slices
 
 WORD_END = "</w>"
 # Words remembered per Python worker; full caches start again empty.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 # Letters shifted by this much stand for "last letter of its word" in the automaton.
 _LAST = 0x1000
+# Marks that are a piece of their own behind a word; an apostrophe may begin an ending, "<" a special token.
+MARKS = "!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"
 
 
 def byte_letters() -> list[str]:
@@ -150,32 +152,29 @@ class ChunkIds(dict):
     def __init__(self, splitter: Splitter, encode_piece: Callable[[str], list[int]]):
         super().__init__()
         self._splitter, self._encode = splitter, encode_piece
-        self._pieces: dict[str, list[int]] = {}
 
     def __missing__(self, chunk: str) -> bytes:
+        word = chunk.rstrip(MARKS)
+        if len(word) < len(chunk) and word.isalpha():
+            # Joined anew each time: remembered, a word would be kept once for each mark behind it.
+            return self[word] + self[chunk[len(word):]]
         if chunk.isascii() and chunk.isalpha():
             piece = chunk.lower()
-            value = array("I", self._encode(piece)).tobytes() if piece == chunk else self[piece]
+            value = self._bytes(piece) if piece == chunk else self[piece]
         else:
-            ids: list[int] = []
-            for piece, special in self._splitter(chunk):
-                if special is not None:
-                    ids.append(special)
-                    continue
-                known = self._pieces.get(piece)
-                if known is None:
-                    known = self._encode(piece)
-                    if len(self._pieces) >= CACHED_WORDS:
-                        self._pieces.clear()
-                    self._pieces[piece] = known
-                ids += known
-            value = array("I", ids).tobytes()
+            value = b"".join([
+                array("I", [special]).tobytes() if special is not None
+                else self[piece] if piece.isascii() and piece.isalpha() else self._bytes(piece)
+                for piece, special in self._splitter(chunk)])
         if len(self) >= CACHED_WORDS:
             self.clear()
         if len(chunk) <= 200:
             self[chunk] = value
         return value
 
+    def _bytes(self, piece: str) -> bytes:
+        return array("I", self._encode(piece)).tobytes()
+
     def text(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 

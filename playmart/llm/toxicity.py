@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
 
 from playmart.llm.kernels import (
     NOT_ALPHANUMERIC,
@@ -174,12 +174,14 @@ def score(docs: DataFrame, model: dict, keep: list[str]) -> DataFrame:
     without any. Repeated rows score alike.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
+    # Rows that keep their text are not sent with a second copy of it.
+    has_text = "text" in keep and docs.schema["text"].dataType == StringType()
 
     def rate(batches):
         m = sent.value
         terms, index = m["terms"], Neighbours(m["examples"], m["toxic"], m["ids"])
         for batch in batches:
-            for lo, hi, data, offsets in text_slices(batch.column(1)):
+            for lo, hi, data, offsets in text_slices(batch.column(0).field("text") if has_text else batch.column(1)):
                 which, doc = _known(terms, *term_hashes(data, offsets))
                 scores, evidence = np.full(hi - lo, m["base"]), [[]] * (hi - lo)
                 cells, counts = np.unique(doc * max(1, len(terms)) + which, return_counts=True)
@@ -195,7 +197,7 @@ def score(docs: DataFrame, model: dict, keep: list[str]) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[lo:hi], pa.array(scores), pa.array(evidence, pa.list_(pa.int64()))], ["row", "score", "evidence"])
 
-    packed = docs.select(F.struct(*keep).alias("row"), F.col("text").cast("string").alias("text"))
+    packed = docs.select(F.struct(*keep).alias("row"), *([] if has_text else [F.col("text").cast("string").alias("text")]))
     added = _parse_datatype_string("score double, evidence array<long>")
     return packed.mapInArrow(rate, StructType([StructField("row", packed.schema["row"].dataType), *added.fields]))
 

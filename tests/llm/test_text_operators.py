@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import json
 import os
 import random
 import re
@@ -213,6 +214,23 @@ def test_copies_do_not_hide_disclosing_words(spark):
     assert not any("zanzibarian" in t or "ann.made-up" in t for t in clean)
 
 
+@needs_tokenizer
+def test_a_word_is_encoded_once_whatever_marks_follow_it():
+    spec = json.loads(bpe.read_tokenizer(TOKENIZER))
+    encoder, asked = bpe.PrefixEncoder(spec["model"]), collections.Counter()
+
+    def encode(piece):
+        asked[piece] += 1
+        return encoder(piece)
+
+    ids_of = bpe.ChunkIds(bpe.Splitter(spec), encode)
+    text = " ".join(word + marks for word in ("tone", "song", "été") for marks in ("", ",", ".", "!?", "...", "-", "***", "'", "'s", "<"))
+    library = Tokenizer.from_file(TOKENIZER)
+    assert np.frombuffer(ids_of.text(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert asked["tone"] == asked["song"] == 1
+    assert not {"tone,", "song...", "été***"} & set(ids_of)
+
+
 @needs_tokenizer
 def test_token_ids_and_files(spark, docs, nothing):
     library = Tokenizer.from_file(TOKENIZER)
