@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -16,6 +17,7 @@ from playmart.llm import (
     bpe,
     byte_repeats,
     decontaminate,
+    kernels,
     personal_data,
     repeats,
     shingle_join,
@@ -138,6 +140,24 @@ def test_repeated_bytes(docs, nothing, window):
     assert byte_repeats.remove_repeated_bytes(nothing, window).count() == 0
 
 
+def test_texts_are_read_a_few_at_a_time():
+    column = pa.array([None, *["x" * (1 << 18)] * 64])
+    before, most = pa.total_allocated_bytes(), 0
+    for _, _, data, _ in kernels.text_slices(column):
+        most = max(most, len(data), pa.total_allocated_bytes() - before)
+    assert most <= 1 << 20
+
+
+def test_windows_are_compared_a_few_at_a_time():
+    windows = np.arange(1000, dtype=np.uint64)
+    rows = pa.RecordBatch.from_arrays(
+        [pa.array([7] * 400), pa.array(range(400)), pa.array(range(400)), pa.array([0] * 400), pa.array([windows.tobytes()] * 400)],
+        ["print", "doc_key", "doc_id", "first", "windows"])
+    parts = list(repeats._compare(None, 50, True)(iter([rows])))
+    assert len(parts) > 1 and sum(len(p) for p in parts) == 399
+    assert {tuple(r.values()) for p in parts for r in p.to_pylist()} == {(k, 0, 1049) for k in range(1, 400)}
+
+
 def test_benchmark_passages(spark, docs, nothing):
     a, b, c, _ = sentences(1, 4)
     items = [(1, " ".join(a.split()[5:25])), (2, "ONE!"), (3, None), (4, "..."), (None, " ".join(c.split()[:12])), (10, a), (10, a),
