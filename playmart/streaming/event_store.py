@@ -91,8 +91,17 @@ class EventStore:
         self.recover()
         # Dealt by id first, so that the rows are sorted in small parts.
         new = smallest_positions(parsed.where("event_id is not null").select(WAITING.names).repartition("event_id"))
-        new = new.withColumn("event_date", utc_date("event_ts")).persist()
+        new = new.withColumn("event_date", utc_date("event_ts"))
         stored = self._rows()
+        if stored.isEmpty():
+            # Nothing to compare with: the new rows are the whole table.
+            self._stage(new)
+            staged = self._read("staged").select("event_date").distinct().collect()
+            if staged:
+                self._note(sorted(str(r[0]) for r in staged))
+                self.recover()
+            return
+        new.persist()
         elsewhere = (stored.select("event_id", "event_date").join(new.select("event_id", F.col("event_date").alias("new_date")), "event_id")
                      .where("event_date != new_date").select("event_date"))
         # One row per calendar date at most.
@@ -128,11 +137,14 @@ class EventStore:
     def _replace(self, dates: list[str], rows: DataFrame) -> None:
         """Make `rows` the whole content of `dates`."""
         every = self.spark.createDataFrame([(d,) for d in dates], "event_date string").select(F.col("event_date").cast("date"))
-        whole = rows.unionByName(every.select("event_date"), allowMissingColumns=True)
-        whole.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("event_date").parquet(f"{self.path}/staged")
+        self._stage(rows.unionByName(every.select("event_date"), allowMissingColumns=True))
         self._note(dates)
         self.recover()
 
+    def _stage(self, rows: DataFrame) -> None:
+        """Write `rows` to `staged`; they are not valid until they are noted."""
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("event_date").parquet(f"{self.path}/staged")
+
     def recover(self) -> None:
         """Copy staged dates into the table and renew their statistics; nothing to do after a complete run."""
         dates = self._last_step()[1]

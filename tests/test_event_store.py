@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, multiset
+from playmart.plans.events import parse_events
 from playmart.sources.messages import message_stream
 from playmart.sources.schemas import PLAY_MESSAGES
-from playmart.streaming import jobs, monitor
+from playmart.streaming import event_store, jobs, monitor
 from playmart.streaming.event_store import EventStore, merge_backlog, start_merging
+from playmart.streaming.landing import smallest_positions
 
 START = dt.datetime(2026, 1, 1, 12)
 
@@ -93,12 +95,24 @@ def test_a_backlog_of_many_batches_rewrites_each_date_once(spark, tmp_path):
         assert {(r["event_id"], r["event_ts"].day) for r in store.events().collect()} == {(f"e{i}", 1 + i % 2) for i in range(26)}
         assert spark.read.parquet(f"{tmp_path}/store/waiting").count() == 0
     # Batches that a lost run left behind are merged by the next one.
-    from playmart.plans.events import parse_events
     store.set_aside(parse_events(spark.createDataFrame([message(99, 1, "late")], PLAY_MESSAGES)), 7)
     EventStore(spark, f"{tmp_path}/store").merge_waiting()
     assert store.events().count() == 27
 
 
+def test_a_first_load_compares_its_messages_once(spark, tmp_path, monkeypatch):
+    compared = []
+    monkeypatch.setattr(event_store, "smallest_positions", lambda rows: compared.append(1) or smallest_positions(rows))
+    store = EventStore(spark, f"{tmp_path}/store")
+    store.merge(parse_events(spark.createDataFrame([], PLAY_MESSAGES)))
+    assert store.events().count() == 0 and store.days().count() == 0
+    compared.clear()
+    store.merge(parse_events(spark.createDataFrame([message(3, 0, "x"), message(1, 1, "x"), message(2, 2, "y")], PLAY_MESSAGES)))
+    assert len(compared) == 1
+    assert {(r["event_id"], r["event_ts"].day) for r in store.events().collect()} == {("x", 2), ("y", 3)}
+    assert [r["events"] for r in store.days().collect()] == [1, 1]
+
+
 def test_large_dates_get_several_files(spark, tmp_path):
     rows = [message(i, i // 30_000, f"{i * 7919 % 10**9:032d}{i}") for i in range(31_000)]
     add_file(spark, tmp_path, "a", rows)
